@@ -21,7 +21,10 @@ from tidewater.sources.tables import read_distinct
 def group_to_scalar(df: DataFrame, keys: list[str], column: str,
                     fn: Callable[[pd.Series], float], name: str) -> DataFrame:
     """One value per group from a function of the group's column."""
-    agg = pandas_udf(lambda s: float(fn(s)), "double")
+    def reduce(s: pd.Series) -> float:
+        return float(fn(s))
+
+    agg = pandas_udf(reduce, "double")
     return df.groupBy(*keys).agg(agg(F.col(column)).alias(name))
 
 
