@@ -252,7 +252,7 @@ def hourly_request_volume(spark: SparkSession, tables_dir: str,
                           end: str = "2024-03-30 23:00:00") -> DataFrame:
     """Requests per model and hour over a complete hourly calendar."""
     log = prediction_log(spark, tables_dir)
-    counts = (log.groupBy("model_id", F.date_trunc("hour", "served_at").alias("hour"))
+    counts = (log.groupBy("model_id", F.date_trunc("hour", "served_at").cast("timestamp_ntz").alias("hour"))
               .agg(F.count(F.lit(1)).alias("n_requests"),
                    F.avg(nan_to_null("latency_ms")).alias("mean_latency")))
     models = log.select("model_id").distinct()

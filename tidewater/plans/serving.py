@@ -483,7 +483,7 @@ def latency_sources_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidewater.plans.monitoring import prediction_log
     log = prediction_log(spark, tables_dir)
     from_log = (log.groupBy(F.col("model_id").alias("model"),
-                            F.date_trunc("hour", "served_at").alias("hour"))
+                            F.date_trunc("hour", "served_at").cast("timestamp_ntz").alias("hour"))
                 .agg(F.count(F.lit(1)).alias("n_requests"),
                      F.avg(nan_to_null("latency_ms")).alias("mean_latency"))
                 .withColumn("source", F.lit("log")))

@@ -102,12 +102,18 @@ def land_csv(spark: SparkSession, csv_path: str, schema: str, out_path: str,
     return spark.read.schema(schema).parquet(out_path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """Rows of the newest committed version of a versioned keyed table."""
-    try:
-        versions = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return None
+    versions = spark.read.parquet(path)
     latest = versions.agg(F.max("version")).first()[0]
     if latest is None:
         return None
