@@ -94,7 +94,10 @@ def ks_interpolated(ref_long: DataFrame, cur_long: DataFrame, n_buckets: int | N
     cur_val = F.when(F.col("cur_cnt") > 0, F.col("value"))
     w = Window.partitionBy("_bucket", "feature").orderBy("value")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # "Everything after this row" as a growing frame over the reversed order:
+    # Spark evaluates (1 following, unbounded following) frames row by row.
+    after = (Window.partitionBy("_bucket", "feature").orderBy(F.col("value").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
     local = b.select("_bucket", "feature", "value", "ref_cnt", "cur_cnt",
                      F.sum("ref_cnt").over(upto).alias("l_ref"),
                      F.sum("cur_cnt").over(upto).alias("l_cur"),
@@ -105,7 +108,8 @@ def ks_interpolated(ref_long: DataFrame, cur_long: DataFrame, n_buckets: int | N
         F.max(cur_val).alias("t_max"), F.min(cur_val).alias("t_min"))
     wf = Window.partitionBy("feature").orderBy("_bucket")
     before = wf.rowsBetween(Window.unboundedPreceding, -1)
-    later = wf.rowsBetween(1, Window.unboundedFollowing)
+    later = (Window.partitionBy("feature").orderBy(F.col("_bucket").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select("_bucket", "feature",
                             F.coalesce(F.sum("t_ref").over(before), F.lit(0)).alias("o_ref"),
                             F.coalesce(F.sum("t_cur").over(before), F.lit(0)).alias("o_cur"),

@@ -8,15 +8,21 @@ by construction (one instance-day here), never for a whole model's history.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tidewater.sources.tables import read_distinct
 
+# Ship this module's helpers to Python workers by value, so workers need not
+# have the package installed to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def group_to_scalar(df: DataFrame, keys: list[str], column: str,
                     fn: Callable[[pd.Series], float], name: str) -> DataFrame:

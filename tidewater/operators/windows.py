@@ -64,9 +64,11 @@ def lag_features(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
 def fill_forward_backward(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """Last known value carried forward and next known value carried back."""
     fwd = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    bwd = Window.partitionBy(key).orderBy(order).rowsBetween(0, Window.unboundedFollowing)
+    # Backward fill runs forward over the reversed order: growing frames are
+    # evaluated incrementally, frames that end at the partition end are not.
+    bwd = Window.partitionBy(key).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
     return df.select("*", F.last(value, ignorenulls=True).over(fwd).alias(f"{value}_ffill"),
-                     F.first(value, ignorenulls=True).over(bwd).alias(f"{value}_bfill"))
+                     F.last(value, ignorenulls=True).over(bwd).alias(f"{value}_bfill"))
 
 
 def periods_since(flag: Column, key: str, order: str) -> Column:
