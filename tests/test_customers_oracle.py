@@ -16,6 +16,7 @@ CASES = [
     (c.seeded_shuffle, c.SEEDED_SHUFFLE_SQL, 0),
     (c.seeded_sample, c.SEEDED_SAMPLE_SQL, 0),
     (c.reproducible_split, c.REPRODUCIBLE_SPLIT_SQL, 0),
+    (c.churn_categorical_encoding, c.CHURN_CATEGORICAL_ENCODING_SQL, 1e-12),
 ]
 
 

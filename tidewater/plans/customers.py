@@ -255,3 +255,37 @@ SELECT customer_id, CASE WHEN position < floor(0.7 * n) THEN 'train'
                          WHEN position < floor(0.7 * n) + floor(0.15 * n) THEN 'val' ELSE 'test' END AS split
 FROM r, n
 """
+
+
+# Ordinal codes of the subscription plans, cheapest first.
+PLAN_ORDER = {"basic": 0, "standard": 1, "premium": 2}
+
+
+def churn_categorical_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordinal plan code, one-hot contract columns (first value in sorted order
+    dropped; missing is all false) and the plan's churn rate per customer."""
+    df = accounts(spark, tables_dir)
+    contracts = [r[0] for r in df.select("contract").where(F.col("contract").isNotNull())
+                 .distinct().orderBy("contract").limit(1001).collect()]
+    if len(contracts) > 1000:
+        raise ValueError("contract has too many distinct values to encode")
+    rates = fe.target_rate(df, "plan", "churn").select(
+        "plan", F.col("churn_rate").alias("plan_target_enc"))
+    code = F.create_map(*[F.lit(x) for kv in PLAN_ORDER.items() for x in kv])
+    dummies = [F.coalesce(F.col("contract") == F.lit(v), F.lit(False)).alias(f"contract_{v}")
+               for v in contracts[1:]]
+    return (df.join(rates, "plan", "left")
+            .select("customer_id", F.try_element_at(code, F.col("plan")).cast("int").alias("plan_ordinal"),
+                    *dummies, "plan_target_enc"))
+
+
+CHURN_CATEGORICAL_ENCODING_SQL = """
+WITH a AS (SELECT DISTINCT * FROM customer_accounts),
+r AS (SELECT plan, avg(churn::DOUBLE) AS enc FROM a WHERE plan IS NOT NULL GROUP BY plan)
+SELECT customer_id,
+       CAST(CASE plan WHEN 'basic' THEN 0 WHEN 'standard' THEN 1 WHEN 'premium' THEN 2 END AS INTEGER) AS plan_ordinal,
+       coalesce(contract = 'one-year', false) AS "contract_one-year",
+       coalesce(contract = 'two-year', false) AS "contract_two-year",
+       enc AS plan_target_enc
+FROM a LEFT JOIN r USING (plan)
+"""
