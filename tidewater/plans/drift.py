@@ -22,7 +22,7 @@ WEEKLY_MIN_ROWS = 100
 
 
 def samples(spark: SparkSession, tables_dir: str, features=FEATURES) -> tuple[DataFrame, DataFrame]:
-    log = prediction_log(spark, tables_dir)
+    log = prediction_log(spark, tables_dir, ["served_at", *features])
     ref = log.where(F.col("served_at") < F.lit(REFERENCE_END).cast("timestamp_ntz"))
     cur = log.where(F.col("served_at") >= F.lit(CURRENT_START).cast("timestamp_ntz"))
     return dr.to_long(ref, features), dr.to_long(cur, features)
@@ -111,7 +111,7 @@ def weekly_drift(log: DataFrame, features=WEEKLY_FEATURES) -> DataFrame:
 
 
 def weekly_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weekly_drift(prediction_log(spark, tables_dir))
+    return weekly_drift(prediction_log(spark, tables_dir, ["served_at", *WEEKLY_FEATURES]))
 
 
 PROFILE_COLUMNS = ["feature_age", "feature_income", "pred_score", "true_label", "latency_ms"]
@@ -149,7 +149,7 @@ def profile(df: DataFrame, cols: list[str], digits: int = 3) -> DataFrame:
 
 
 def prediction_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile(prediction_log(spark, tables_dir), PROFILE_COLUMNS)
+    return profile(prediction_log(spark, tables_dir, PROFILE_COLUMNS), PROFILE_COLUMNS)
 
 
 PREDICTION_LOG_PROFILE_SQL = " UNION ALL ".join(

@@ -20,13 +20,17 @@ from tidewater.operators.windows import per_key_calendar
 from tidewater.sources.tables import read_distinct, read_table
 
 
-def prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_distinct(spark, tables_dir, "prediction_log")
+METRIC_COLUMNS = ["model_id", "served_at", "pred_label", "true_label", "pred_score", "latency_ms"]
+
+
+def prediction_log(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The log with repeated deliveries removed, optionally only some columns."""
+    return read_distinct(spark, tables_dir, "prediction_log", columns)
 
 
 def daily_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily quality, score and latency figures per model."""
-    return mon.daily_metrics(prediction_log(spark, tables_dir))
+    return mon.daily_metrics(prediction_log(spark, tables_dir, METRIC_COLUMNS))
 
 
 DAILY_MODEL_METRICS_SQL = """
@@ -155,7 +159,8 @@ FROM s LEFT JOIN a ON a.model_id = s.model_id AND a.day = s.last_day
 
 def daily_log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily binary cross-entropy per model."""
-    return mon.daily_log_loss(prediction_log(spark, tables_dir))
+    return mon.daily_log_loss(prediction_log(
+        spark, tables_dir, ["model_id", "served_at", "true_label", "pred_score"]))
 
 
 DAILY_LOG_LOSS_SQL = """
@@ -170,7 +175,7 @@ GROUP BY ALL
 
 def distinct_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct users scored per model and day."""
-    log = prediction_log(spark, tables_dir)
+    log = prediction_log(spark, tables_dir, ["model_id", "served_at", "user_id"])
     return (log.groupBy("model_id", F.to_date("served_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_requests"),
                  F.count_distinct("user_id").alias("n_users")))
@@ -191,7 +196,7 @@ def approx_distinct_users_per_day(spark: SparkSession, tables_dir: str,
     The sketch merges partial states, so nothing per user is shuffled; the
     estimate ignores repeated rows by construction.
     """
-    log = prediction_log(spark, tables_dir)
+    log = prediction_log(spark, tables_dir, ["model_id", "served_at", "user_id"])
     return (log.groupBy("model_id", F.to_date("served_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_requests"),
                  F.approx_count_distinct("user_id", rsd).alias("approx_users")))
@@ -200,7 +205,7 @@ def approx_distinct_users_per_day(spark: SparkSession, tables_dir: str,
 def approx_latency_quantiles(spark: SparkSession, tables_dir: str,
                              accuracy: int = 10000) -> DataFrame:
     """Approximate latency p50, p95 and p99 per model (rank error <= 1/accuracy)."""
-    log = prediction_log(spark, tables_dir)
+    log = prediction_log(spark, tables_dir, ["model_id", "latency_ms"])
     lat = nan_to_null("latency_ms")
     q = F.percentile_approx(lat, [0.5, 0.95, 0.99], accuracy)
     return (log.groupBy("model_id")
@@ -251,7 +256,7 @@ def hourly_request_volume(spark: SparkSession, tables_dir: str,
                           start: str = "2024-01-01 00:00:00",
                           end: str = "2024-03-30 23:00:00") -> DataFrame:
     """Requests per model and hour over a complete hourly calendar."""
-    log = prediction_log(spark, tables_dir)
+    log = prediction_log(spark, tables_dir, ["model_id", "served_at", "latency_ms"])
     counts = (log.groupBy("model_id", F.date_trunc("hour", "served_at").cast("timestamp_ntz").alias("hour"))
               .agg(F.count(F.lit(1)).alias("n_requests"),
                    F.avg(nan_to_null("latency_ms")).alias("mean_latency")))
@@ -285,7 +290,8 @@ def champion_challenger_by_region(spark: SparkSession, tables_dir: str,
                                   champion: str = "v3.2.0", challenger: str = "v3.3.0-rc1",
                                   since: str = "2024-02-15") -> DataFrame:
     """Per region, the serving version against the canary on labelled traffic."""
-    log = prediction_log(spark, tables_dir)
+    log = prediction_log(spark, tables_dir, ["model_id", "served_at", "model_version", "region",
+                                             "pred_label", "true_label"])
     lab = log.where((F.col("model_id") == model_id)
                     & (F.col("served_at") >= F.lit(since).cast("timestamp_ntz"))
                     & F.col("true_label").isNotNull())
@@ -319,7 +325,7 @@ FROM c JOIN h USING (region)
 
 def model_version_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic and observed accuracy per model version beside the registry."""
-    log = prediction_log(spark, tables_dir)
+    log = prediction_log(spark, tables_dir, ["model_id", "model_version", "pred_label", "true_label"])
     traffic = log.groupBy("model_id", "model_version").agg(
         F.count(F.lit(1)).alias("n_predictions"),
         F.avg(F.when(F.col("true_label").isNotNull(),

@@ -481,7 +481,7 @@ def latency_sources_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly latency per model from the prediction log and the serving
     reports, unioned by column name and tagged with the source."""
     from tidewater.plans.monitoring import prediction_log
-    log = prediction_log(spark, tables_dir)
+    log = prediction_log(spark, tables_dir, ["model_id", "served_at", "latency_ms"])
     from_log = (log.groupBy(F.col("model_id").alias("model"),
                             F.date_trunc("hour", "served_at").cast("timestamp_ntz").alias("hour"))
                 .agg(F.count(F.lit(1)).alias("n_requests"),

@@ -76,8 +76,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def read_distinct(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table with delivered copies removed (one row per record)."""
+def read_distinct(spark: SparkSession, tables_dir: str, name: str,
+                  columns: list[str] | None = None) -> DataFrame:
+    """Read a table with delivered copies removed (one row per record).
+
+    Copies are identical rows sharing the table's copy key, so a distinct
+    over the key plus any other columns keeps exactly one row per record.
+    Passing only the columns a job needs lets the scan prune the rest, and a
+    plain distinct runs as a hash aggregate with map-side dedup, where a
+    dedup on the key alone would need a sort-based aggregate for strings.
+    """
     df = read_table(spark, tables_dir, name)
-    keys = COPY_KEYS.get(name)
-    return df.dropDuplicates(keys) if keys else df.distinct()
+    if columns is not None:
+        keys = COPY_KEYS.get(name, [])
+        wanted = [*keys, *[c for c in columns if c not in keys]]
+        return df.select(*wanted).distinct().select(*columns)
+    return df.distinct()
