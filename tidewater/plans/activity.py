@@ -168,17 +168,30 @@ EVENT_ORDER = ["event_ts", "event_id"]
 
 def event_position_slice(spark: SparkSession, tables_dir: str, head: int = 5,
                          slice_range: tuple[int, int] = (100, 110), tail: int = 5) -> DataFrame:
-    """Rows at given positions of the time-ordered stream, and its first and last rows."""
-    pos = rk.global_positions(_events(spark, tables_dir), EVENT_ORDER)
-    n = pos.count()
+    """Rows at given positions of the time-ordered stream, and its first and last rows.
+
+    Only a bounded number of rows is wanted, so each part is a top-k
+    (``orderBy(...).limit(k)`` plans as a per-task bounded heap), not a
+    global ranking of the whole stream; the tail's positions come from the
+    row count.
+    """
+    ev = _events(spark, tables_dir)
+    cols = ["event_id", "user_id", "event", "amount", "event_ts"]
     lo, hi = slice_range
-    part = F.explode(F.array_compact(F.array(
-        F.when(F.col("position") < head, F.lit("head")),
-        F.when((F.col("position") >= lo) & (F.col("position") < hi), F.lit("slice")),
-        F.when(F.col("position") >= n - tail, F.lit("tail")))))
-    return (pos.where((F.col("position") < head) | F.col("position").between(lo, hi - 1)
-                      | (F.col("position") >= n - tail))
-            .select(part.alias("part"), "position", "event_id", "user_id", "event", "amount", "event_ts"))
+    front_k = max(head, hi)
+    w = Window.orderBy(*EVENT_ORDER)           # over at most front_k rows
+    front = (ev.orderBy(*EVENT_ORDER).limit(front_k)
+             .withColumn("position", (F.row_number().over(w) - 1).cast("long")))
+    n = ev.count()
+    wt = Window.orderBy(F.col("event_ts").desc(), F.col("event_id").desc())   # over tail rows
+    back = (ev.orderBy(F.col("event_ts").desc(), F.col("event_id").desc()).limit(tail)
+            .withColumn("position", (F.lit(n) - F.row_number().over(wt)).cast("long")))
+    parts = [front.where(F.col("position") < head).withColumn("part", F.lit("head")),
+             front.where((F.col("position") >= lo) & (F.col("position") < hi))
+             .withColumn("part", F.lit("slice")),
+             back.withColumn("part", F.lit("tail"))]
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.select("part", "position", *cols)
 
 
 EVENT_POSITION_SLICE_SQL = """

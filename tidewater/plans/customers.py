@@ -21,6 +21,7 @@ from tidewater.sources.tables import read_distinct
 SCALED = ["age", "tenure_months", "monthly_charge", "total_charges", "n_support_calls"]
 REFERENCE_DATE = "2024-01-01 00:00:00"
 SEED = 99
+TOP_K_LIMIT = 100_000   # larger samples use the distributed global positions
 
 
 def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,6 +231,11 @@ def seeded_sample(spark: SparkSession, tables_dir: str, n: int = 1000,
     """Exactly n customers (all if fewer) without replacement."""
     df = accounts(spark, tables_dir)
     cols = df.columns
+    if n <= TOP_K_LIMIT:
+        # A bounded sample is a top-k on the seeded hash: each task keeps at
+        # most n rows, so no global ranking of all customers is needed.
+        return (df.withColumn("_h", rk.seeded_hash("customer_id", seed))
+                .orderBy("_h", "customer_id").limit(n).select(*cols))
     return _seeded(spark, tables_dir, seed).where(F.col("position") < n).select(*cols)
 
 

@@ -118,31 +118,40 @@ PROFILE_COLUMNS = ["feature_age", "feature_income", "pred_score", "true_label",
 
 
 def profile(df: DataFrame, cols: list[str], digits: int = 3) -> DataFrame:
-    """Type, nulls, distinct values and numeric summary per column, one aggregate."""
+    """Type, nulls, distinct values and numeric summary per column.
+
+    Moments, extremes and quartiles of every column come from one aggregate;
+    exact distinct counts come from one distinct over long-form
+    (column, value) pairs, so the distinct counting does not multiply the
+    other aggregates through an Expand.
+    """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
     entries = []
     for c in cols:
-        x = nan_to_null(F.col(c).cast("double"))
+        x = F.col(c)
         n = F.count(x)
-        mean = F.avg(x)
-        m2 = F.var_pop(x)
         nd = n.cast("double")
-        skew = (F.when(nd < 3, F.lit(None).cast("double")).when(m2 == 0, F.lit(0.0))
+        skew = (F.when(nd < 3, F.lit(None).cast("double")).when(F.var_pop(x) == 0, F.lit(0.0))
                 .otherwise(F.sqrt(nd * (nd - 1)) / (nd - 2) * F.skewness(x)))
         entries.append(F.struct(
             F.lit(c).alias("column"), F.lit(types[c]).alias("dtype"),
-            (F.count(F.lit(1)) - n).alias("n_null"),
-            ((F.count(F.lit(1)) - n) * 100.0 / F.count(F.lit(1))).alias("null_pct"),
-            F.count_distinct(x).alias("n_unique"),
-            (F.count_distinct(x) * 100.0 / F.count(F.lit(1))).alias("unique_pct"),
-            mean.alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
+            F.count(F.lit(1)).alias("_rows"), (F.count(F.lit(1)) - n).alias("n_null"),
+            F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
             F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
             F.max(x).alias("max"), skew.alias("skew")))
-    wide = df.agg(F.array(*entries).alias("_e"))
-    long = wide.select(F.inline("_e"))
-    out = long.select("column", "dtype", "n_null", "null_pct", "n_unique", "unique_pct", "mean",
-                      "std", "min", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"),
-                      F.col("_q")[2].alias("p75"), "max", "skew")
+    stats = clean.agg(F.array(*entries).alias("_e")).select(F.inline("_e"))
+    pairs = clean.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("v")) for c in cols])).alias("_p")
+    ).select("_p.*").where(F.col("v").isNotNull())
+    uniques = pairs.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("n_unique"))
+    j = stats.join(uniques, "column", "left").withColumn(
+        "n_unique", F.coalesce("n_unique", F.lit(0)).cast("long"))
+    out = j.select("column", "dtype", "n_null",
+                   (F.col("n_null") * 100.0 / F.col("_rows")).alias("null_pct"), "n_unique",
+                   (F.col("n_unique") * 100.0 / F.col("_rows")).alias("unique_pct"), "mean",
+                   "std", "min", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"),
+                   F.col("_q")[2].alias("p75"), "max", "skew")
     for c in ["null_pct", "unique_pct", "mean", "std", "min", "p25", "median", "p75", "max", "skew"]:
         out = out.withColumn(c, round_half_even(c, digits))
     return out
