@@ -23,13 +23,18 @@ def _zero_if_null(c: Column) -> Column:
 
 
 def daily_metrics(log: DataFrame, group_cols=("model_id",), time_col: str = "served_at",
-                  digits: int | None = 4) -> DataFrame:
+                  digits: int | None = 4, quantiles: str = "buffer") -> DataFrame:
     """Daily count, accuracy, precision, recall, F1, mean score, positive rate
     and exact latency p50/p95/p99 per group.
 
     Precision, recall and F1 are 0 when their denominator is 0; accuracy is
     NULL on a day without labels. NaN counts as missing. Every double is
     rounded half to even to ``digits`` places unless ``digits`` is None.
+
+    ``quantiles="buffer"`` uses Spark's exact ``percentile`` (each group's
+    distinct latencies in one aggregation buffer, merged from partial
+    buffers); ``quantiles="distributed"`` ranks latencies with range buckets
+    so no (model, day) group has to fit in one task.
     """
     y = F.col("true_label")
     p = F.col("pred_label")
@@ -50,8 +55,16 @@ def daily_metrics(log: DataFrame, group_cols=("model_id",), time_col: str = "ser
         F.count_if((p == 0) & (y == 1)).alias("_fn"),
         F.avg("pred_score").alias("mean_pred_score"),
         F.avg(p.cast("double")).alias("positive_rate"),
-        F.percentile("latency_ms", F.array(*[F.lit(q) for q in LATENCY_PROBS])).alias("_lat"),
+        *([F.percentile("latency_ms", F.array(*[F.lit(q) for q in LATENCY_PROBS])).alias("_lat")]
+          if quantiles == "buffer" else []),
     )
+    if quantiles == "distributed":
+        from tidewater.operators.ranking import exact_quantiles
+        keys = [*group_cols, "day"]
+        q = exact_quantiles(rows, keys, "latency_ms", LATENCY_PROBS)
+        lat = q.groupBy(*keys).agg(F.array(*[F.max(F.when(F.col("p") == p, F.col("value")))
+                                             for p in LATENCY_PROBS]).alias("_lat"))
+        agg = agg.join(lat, keys, "left")
     precision = _zero_if_null(safe_div("_tp", F.col("_tp") + F.col("_fp")))
     recall = _zero_if_null(safe_div("_tp", F.col("_tp") + F.col("_fn")))
     out = (agg
