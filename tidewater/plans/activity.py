@@ -19,7 +19,7 @@ from tidewater.functions.semantics import nan_to_null
 from tidewater.operators import monitoring as mon
 from tidewater.operators import ranking as rk
 from tidewater.operators.relational import join_with_indicator, key_profile, skew_aware_join
-from tidewater.session import output_path
+from tidewater.session import run_path
 from tidewater.sources.tables import read_distinct, read_table
 
 
@@ -52,8 +52,8 @@ def user_activity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
                    F.coalesce("n_purchases", F.lit(0)).cast("long").alias("n_purchases"),
                    F.coalesce("spend", F.lit(0)).cast("long").alias("spend"),
                    "last_score"))
-    path = output_path(spark, "user_activity_features")
-    out.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "user_activity_features")
+    out.write.parquet(path)
     return spark.read.parquet(path)
 
 

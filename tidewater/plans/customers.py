@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.semantics import nan_to_null, skewness_agg, weekday_monday0
 from tidewater.operators import features as fe
 from tidewater.operators import ranking as rk
-from tidewater.session import output_path
+from tidewater.session import run_path
 from tidewater.sources.tables import read_distinct
 
 SCALED = ["age", "tenure_months", "monthly_charge", "total_charges", "n_support_calls"]
@@ -250,8 +250,8 @@ def reproducible_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -
     positioned = _seeded(spark, tables_dir, seed)
     n = positioned.count()
     labelled = rk.fraction_split(positioned, n, SPLITS).select("customer_id", "split")
-    path = output_path(spark, "customer_splits")
-    labelled.write.mode("overwrite").partitionBy("split").parquet(path)
+    path = run_path(spark, "customer_splits")
+    labelled.write.partitionBy("split").parquet(path)
     return spark.read.parquet(path).select("customer_id", "split")
 
 

@@ -22,7 +22,7 @@ from tidewater.operators import features as fe
 from tidewater.operators import validation as va
 from tidewater.operators.aggregate import describe
 from tidewater.operators.relational import first_per_key
-from tidewater.session import new_run_id, output_path
+from tidewater.session import new_run_id, run_path
 from tidewater.sources.tables import SCHEMAS, read_table
 
 # Timestamp layouts accepted for application_ts; anything else fails validation.
@@ -153,7 +153,7 @@ def loan_validation_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warnings of the validation step; dropped rows go to a quarantine table."""
     raw = raw_applications(spark, tables_dir)
     _, dropped = validate(raw)
-    dropped.write.mode("overwrite").parquet(output_path(spark, "loan_quarantine"))
+    dropped.write.parquet(run_path(spark, "loan_quarantine"))
     return validation_warnings(raw)
 
 
@@ -234,8 +234,9 @@ def run_feature_job(spark: SparkSession, raw: DataFrame, features_path: str, log
                     quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Run the whole job, writing features, quarantine and run log.
 
-    Every write replaces the earlier output, so a rerun after a stop leaves
-    the same tables. Stage counts come from observations on the one write.
+    The paths must be new: nothing is overwritten, so a stop part-way leaves
+    earlier runs intact, and a rerun into fresh paths writes the same tables.
+    Stage counts come from observations on the one write.
     """
     run_id = new_run_id()
     obs_raw, obs_kept, obs_out = Observation("raw"), Observation("kept"), Observation("out")
@@ -244,8 +245,8 @@ def run_feature_job(spark: SparkSession, raw: DataFrame, features_path: str, log
     kept = kept.observe(obs_kept, F.count(F.lit(1)).alias("n"))
     cleaned = clean(kept)
     features = transform(cleaned).observe(obs_out, F.count(F.lit(1)).alias("n"))
-    dropped.write.mode("overwrite").parquet(quarantine_path)
-    features.write.mode("overwrite").parquet(features_path)
+    dropped.write.parquet(quarantine_path)
+    features.write.parquet(features_path)
     n_raw, n_kept, n_out = obs_raw.get["n"], obs_kept.get["n"], obs_out.get["n"]
     stamp = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
     steps = [
@@ -255,15 +256,15 @@ def run_feature_job(spark: SparkSession, raw: DataFrame, features_path: str, log
         (run_id, 4, "transform", n_out, n_out, 0, "feature columns added"),
         (run_id, 5, "load", n_out, n_out, 0, f"written to {features_path}"),
     ]
-    spark.createDataFrame(steps, RUN_LOG_SCHEMA).coalesce(1).write.mode("overwrite").json(log_path)
+    spark.createDataFrame(steps, RUN_LOG_SCHEMA).coalesce(1).write.json(log_path)
     return spark.read.parquet(features_path), spark.read.schema(RUN_LOG_SCHEMA).json(log_path)
 
 
 def _run(spark: SparkSession, tables_dir: str):
     raw = spark.read.schema(SCHEMAS["loan_applications"]).parquet(
         f"{tables_dir.rstrip('/')}/loan_applications.parquet")
-    return run_feature_job(spark, raw, output_path(spark, "loan_features"),
-                           output_path(spark, "loan_run_log"), output_path(spark, "loan_quarantine"))
+    base = run_path(spark, "loan_feature_job")
+    return run_feature_job(spark, raw, f"{base}/features", f"{base}/run_log", f"{base}/quarantine")
 
 
 def loan_feature_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,8 +344,8 @@ def validation_verdict(spark: SparkSession, tables_dir: str,
     findings = (schema.select(F.lit("schema").alias("kind"), "column",
                               F.col("finding").alias("check"))
                 .unionByName(values.select(F.lit("value").alias("kind"), "column", "check")))
-    path = output_path(spark, "validation_findings", table_name)
-    findings.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "validation_findings", table_name)
+    findings.write.parquet(path)
     written = spark.read.parquet(path)
     counts = written.agg(F.count_if(F.col("kind") == "schema").alias("n_schema_findings"),
                          F.count_if(F.col("kind") == "value").alias("n_value_findings"))

@@ -4,7 +4,8 @@ weekly drift, a column profile and a retraining decision per model.
 The deduplicated log is written once to the output folder and read back by
 the three jobs that scan it (daily metrics, weekly drift, profile), so the
 dedup shuffle runs once and each later stage starts from a cut lineage.
-Every table is written with overwrite, so a rerun leaves the same tables.
+Each run writes its tables into a fresh folder, so a rerun leaves the same
+tables beside the earlier ones and never touches them.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import monitoring as mon
 from tidewater.plans.drift import PROFILE_COLUMNS, profile, weekly_drift
-from tidewater.session import output_path
+from tidewater.session import run_path
 from tidewater.sources.tables import read_distinct
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -39,4 +40,4 @@ def run_monitoring(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFra
 
 def model_monitoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_distinct(spark, tables_dir, "prediction_log")
-    return run_monitoring(spark, log, output_path(spark, "monitoring_run"))
+    return run_monitoring(spark, log, run_path(spark, "monitoring_run"))

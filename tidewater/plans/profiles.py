@@ -15,7 +15,7 @@ from tidewater.functions.semantics import guarded_clip, nan_to_null, strip_unico
 from tidewater.operators import cleaning as cl
 from tidewater.operators.aggregate import value_shares
 from tidewater.operators.relational import case_rules, lookup_keys
-from tidewater.session import output_path
+from tidewater.session import run_path
 from tidewater.sources.tables import read_distinct, read_table
 
 NUMERIC = ["age", "income", "score"]
@@ -215,8 +215,8 @@ def clean_profiles(df: DataFrame) -> DataFrame:
 def user_profile_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the profiles and write the cleaned table; returns the written rows."""
     cleaned = clean_profiles(profiles(spark, tables_dir))
-    path = output_path(spark, "user_profiles_clean")
-    cleaned.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "user_profiles_clean")
+    cleaned.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -68,3 +68,9 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
+
+
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder for one run's output. Jobs never overwrite or delete
+    earlier output: each run writes its own folder under the output root."""
+    return output_path(spark, *parts, f"run-{new_run_id()}")

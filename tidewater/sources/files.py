@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.relational import first_per_key
-from tidewater.session import new_run_id, output_path
+from tidewater.session import run_path
 from tidewater.sources.tables import SCHEMAS, read_table
 
 # CSV options that keep strings byte for byte: no trimming of surrounding
@@ -24,7 +24,7 @@ CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_declared(spark: SparkSession, path: str, schema: str,
@@ -44,7 +44,7 @@ def read_csv_declared(spark: SparkSession, path: str, schema: str,
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.option("ignoreNullFields", "false").json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
@@ -59,7 +59,7 @@ def write_json_array(df: DataFrame, path: str) -> None:
                      F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("j"))
     shards = rows.groupBy("shard").agg(
         F.concat(F.lit("["), F.array_join(F.collect_list("j"), ","), F.lit("]")).alias("value"))
-    shards.write.mode("overwrite").partitionBy("shard").text(path)
+    shards.write.partitionBy("shard").text(path)
 
 
 def matching_report(source: DataFrame, read_back: DataFrame) -> tuple[int, int, int]:
@@ -77,7 +77,7 @@ def format_round_trip(spark: SparkSession, tables_dir: str, table: str = "user_p
     count rows that did not survive unchanged."""
     src = read_table(spark, tables_dir, table)
     schema = SCHEMAS[table]
-    base = output_path(spark, "round_trip", new_run_id())
+    base = run_path(spark, "round_trip")
     results = []
     write_csv(src, f"{base}/csv")
     results.append(("csv", read_csv_declared(spark, f"{base}/csv", schema, [""])))
@@ -85,7 +85,7 @@ def format_round_trip(spark: SparkSession, tables_dir: str, table: str = "user_p
     results.append(("jsonl", read_json(spark, f"{base}/jsonl", schema)))
     write_json_array(src, f"{base}/json")
     results.append(("json", read_json(spark, f"{base}/json", schema, multiline=True)))
-    src.write.mode("overwrite").parquet(f"{base}/parquet")
+    src.write.parquet(f"{base}/parquet")
     results.append(("parquet", spark.read.schema(schema).parquet(f"{base}/parquet")))
     rows = [(fmt, *matching_report(src, back)) for fmt, back in results]
     return spark.createDataFrame(rows, "format string, n_written bigint, n_read bigint, n_mismatched bigint")
@@ -98,7 +98,7 @@ def land_csv(spark: SparkSession, csv_path: str, schema: str, out_path: str,
              null_tokens: list[str] = LANDING_TOKENS) -> DataFrame:
     """Typed Parquet table from CSV exports, with several missing-value tokens."""
     typed = read_csv_declared(spark, csv_path, schema, null_tokens)
-    typed.write.mode("overwrite").parquet(out_path)
+    typed.write.parquet(out_path)
     return spark.read.schema(schema).parquet(out_path)
 
 

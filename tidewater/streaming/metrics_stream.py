@@ -5,7 +5,8 @@ served_at; copies of a request can land in different micro-batches. A
 watermark on served_at bounds the deduplication state on request_id, and
 the daily aggregate (bounded by models x days) is kept in complete mode so a
 late row updates its day. State and progress live in the checkpoint, so a
-restart neither double counts nor drops rows.
+restart neither double counts nor drops rows. Each micro-batch appends its
+complete result tagged with the batch id, and readers take the newest.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.monitoring import daily_metrics
+from tidewater.streaming.loans_stream import latest_batch
 
 LATENESS = "6 days"   # rows arrive at most five days after served_at
 
@@ -29,8 +31,8 @@ def daily_metrics_query(spark: SparkSession, source_dir: str, schema: str, check
               .dropDuplicatesWithinWatermark(["request_id"]))
     daily = daily_metrics(unique)
 
-    def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+    def publish(batch: DataFrame, epoch: int) -> None:
+        batch.withColumn("batch_id", F.lit(epoch).cast("long")).write.mode("append").parquet(out_path)
 
     return (daily.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -40,4 +42,4 @@ def streaming_daily_metrics(spark: SparkSession, source_dir: str, schema: str, c
                             out_path: str, files_per_trigger: int = 1) -> DataFrame:
     q = daily_metrics_query(spark, source_dir, schema, checkpoint_dir, out_path, files_per_trigger)
     q.awaitTermination()
-    return spark.read.parquet(out_path)
+    return latest_batch(spark, out_path, ["model_id", "day"])
