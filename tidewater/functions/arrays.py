@@ -130,3 +130,30 @@ def minmax_scale(x, mins: list[float], maxs: list[float]) -> Column:
     span = F.array(*[F.lit(None if a is None or b is None else b - a).cast("double")
                      for a, b in zip(mins, maxs)])
     return F.transform(x, lambda e, i: F.when(F.get(span, i) != 0, (e - F.get(lo, i)) / F.get(span, i)))
+
+
+def constant_vector(n: int, value: float = 0.0) -> Column:
+    """A vector of ``n`` equal elements (zeros, ones, full)."""
+    return F.array_repeat(F.lit(float(value)), n)
+
+
+def unit_vector(n: int, i) -> Column:
+    """Row ``i`` of the n x n identity: 1 at position i, 0 elsewhere."""
+    i = i if isinstance(i, Column) else F.lit(i)
+    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
+                       lambda k: F.when(k == i, F.lit(1.0)).otherwise(F.lit(0.0)))
+
+
+def concat_vectors(*cols) -> Column:
+    """Vectors joined end to end (horizontal stacking of rows' vectors)."""
+    return F.concat(*[_c(c) for c in cols])
+
+
+def add_axis(x) -> Column:
+    """The vector as a one-row matrix (array of one array)."""
+    return F.array(_c(x))
+
+
+def squeeze(x) -> Column:
+    """A matrix with unit axes flattened back to a vector."""
+    return F.flatten(_c(x))
