@@ -9,6 +9,8 @@ elsewhere; by default they go under the checkpoint folder.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,8 +40,8 @@ def build_session(master: str = "local[*]", app_name: str = "tidewater",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Raises when the session names none: a machine-local fallback would break
-    as soon as an executor on another host needs the files.
+    Where the session names none, a session inside one process gets a new
+    temporary folder; a cluster raises, as its executors would not share one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -47,8 +49,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by all executors")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="tidewater-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
