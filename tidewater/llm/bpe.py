@@ -23,8 +23,8 @@ from tidewater.llm.text import read_table, whole_text
 
 # How the texts are split before merging; merges never cross a match.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_CHARS = 2_000_000
-KNOWN_WORDS = 400_000
+CHUNK_CHARS = 100_000
+KNOWN_WORDS = 800_000
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -39,6 +39,7 @@ class MergeReplay:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.single = [bytes([i]) for i in range(256)]
+        self.ids = np.array([ranks[b] for b in self.single])
         self.first = np.full(65536, -1, np.int64)
         for token, rank in ranks.items():
             if len(token) == 2:
@@ -51,10 +52,9 @@ class MergeReplay:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         known = self.known
-        new = [w for w in set().union(*words) if w not in known]
-        raw = [w.encode() for w in new]
         rest = []
-        for word, data in zip(new, raw):
+        for word in set().union(*words).difference(known):
+            data = word.encode()
             rank = self.ranks.get(data)
             if rank is None:
                 rest.append((word, data))
@@ -65,17 +65,18 @@ class MergeReplay:
         return [b"".join(map(known.__getitem__, found)) for found in words]
 
     def replay(self, words: list[bytes]) -> list[bytes]:
-        ranks, data = self.ranks, b"".join(words)
+        get, data = self.ranks.get, b"".join(words)
         ends = np.cumsum([len(w) for w in words])
-        piece: list = [self.single[b] for b in data]
+        piece = [self.single[b] for b in data]
         after, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
         for end in ends.tolist():
             after[end - 1] = -1
             if end < len(data):
                 before[end] = -1
         codes = np.frombuffer(data, np.uint8).astype(np.int64)
-        pairs = self.first[codes[:-1] * 256 + codes[1:]]
-        pairs[ends[:-1] - 1] = -1
+        pairs = np.append(self.first[codes[:-1] * 256 + codes[1:]], -1)
+        pairs[ends - 1] = -1
+        ids, current = self.ids[codes].tolist(), pairs.tolist()
         at = np.flatnonzero(pairs >= 0)
         at = at[np.argsort(pairs[at], kind="stable")]
         found, starts = np.unique(pairs[at], return_index=True)
@@ -87,39 +88,40 @@ class MergeReplay:
             token = self.tokens[rank]
             where = sorted(index.pop(rank))
             for done, i in enumerate(where, 1):
-                j = after[i]
-                if piece[i] is None or j < 0 or piece[i] + piece[j] != token:
+                if current[i] != rank:
                     continue  # an earlier merge took one of the two
-                piece[i], piece[j] = token, None
+                j = after[i]
                 right, left = after[j], before[i]
-                after[i] = right
-                lowest = rank
+                piece[i], ids[i], ids[j], current[i], current[j], after[i] = token, rank, -1, -1, -1, right
+                lower = False
                 if right >= 0:
                     before[right] = i
-                    new = ranks.get(token + piece[right])
-                    if new is not None:
-                        lowest = min(lowest, new)
+                    new = get(token + piece[right], -1)
+                    if new >= 0:
+                        current[i] = new
+                        lower = new < rank
                         if new in index:
                             index[new].append(i)
                         else:
                             index[new] = [i]
                             heappush(queue, new)
                 if left >= 0:
-                    new = ranks.get(piece[left] + token)
-                    if new is not None:
-                        lowest = min(lowest, new)
+                    current[left] = new = get(piece[left] + token, -1)
+                    if new >= 0:
+                        lower = lower or new < rank
                         if new in index:
                             index[new].append(left)
                         else:
                             index[new] = [left]
                             heappush(queue, new)
-                if lowest < rank:  # a new pair goes first; come back for the others
+                if lower:  # a new pair goes first; come back for the others
                     if done < len(where):
                         index[rank] = where[done:]
                         heappush(queue, rank)
                     break
-        alive = np.fromiter((p is not None for p in piece), bool, len(piece))
-        ids = np.fromiter((ranks[p] for p in piece if p is not None), "<u4", int(alive.sum())).tobytes()
+        packed = np.array(ids)
+        alive = packed >= 0
+        ids = packed[alive].astype("<u4").tobytes()
         cuts = (4 * np.cumsum(alive)[ends - 1]).tolist()
         return [ids[a:b] for a, b in zip([0, *cuts], cuts)]
 
