@@ -38,12 +38,11 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.single = [bytes([i]) for i in range(256)]
-        self.ids = np.array([ranks[b] for b in self.single])
-        self.first = np.full(65536, -1, np.int64)
-        for token, rank in ranks.items():
-            if len(token) == 2:
-                self.first[token[0] * 256 + token[1]] = rank
+        self.ids = np.array([ranks[bytes([i])] for i in range(256)])
+        # The rank of every pair of tokens that makes a token, by the pair's key.
+        self.pairs = {ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank for token, rank in ranks.items()
+                      for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
+        self.first = np.array([self.pairs.get(a << 32 | b, -1) for a in self.ids.tolist() for b in self.ids.tolist()])
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], split) -> list[bytes]:
@@ -65,9 +64,8 @@ class MergeReplay:
         return [b"".join(map(known.__getitem__, found)) for found in words]
 
     def replay(self, words: list[bytes]) -> list[bytes]:
-        get, data = self.ranks.get, b"".join(words)
+        get, data = self.pairs.get, b"".join(words)
         ends = np.cumsum([len(w) for w in words])
-        piece = [self.single[b] for b in data]
         after, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
         for end in ends.tolist():
             after[end - 1] = -1
@@ -81,22 +79,22 @@ class MergeReplay:
         at = at[np.argsort(pairs[at], kind="stable")]
         found, starts = np.unique(pairs[at], return_index=True)
         # The pair's rank stands for the pair: both say which token a merge makes.
-        index = {rank: where.tolist() for rank, where in zip(found.tolist(), np.split(at, starts[1:]))}
+        at, starts = at.tolist(), [*starts.tolist(), len(at)]
+        index = {rank: at[a:b] for rank, a, b in zip(found.tolist(), starts, starts[1:])}
         queue = found.tolist()
         while queue:
             rank = heappop(queue)
-            token = self.tokens[rank]
             where = sorted(index.pop(rank))
             for done, i in enumerate(where, 1):
                 if current[i] != rank:
                     continue  # an earlier merge took one of the two
                 j = after[i]
                 right, left = after[j], before[i]
-                piece[i], ids[i], ids[j], current[i], current[j], after[i] = token, rank, -1, -1, -1, right
+                ids[i], ids[j], current[i], current[j], after[i] = rank, -1, -1, -1, right
                 lower = False
                 if right >= 0:
                     before[right] = i
-                    new = get(token + piece[right], -1)
+                    new = get(rank << 32 | ids[right], -1)
                     if new >= 0:
                         current[i] = new
                         lower = new < rank
@@ -106,7 +104,7 @@ class MergeReplay:
                             index[new] = [i]
                             heappush(queue, new)
                 if left >= 0:
-                    current[left] = new = get(piece[left] + token, -1)
+                    current[left] = new = get(ids[left] << 32 | rank, -1)
                     if new >= 0:
                         lower = lower or new < rank
                         if new in index:
