@@ -4,38 +4,45 @@ to components."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.ranking import stable
 
 
-def in_block_pairs(members: DataFrame, group: str, id_col: str, block_rows: int) -> DataFrame:
+def in_block_pairs(members: DataFrame, group: str, id_col: str, block_rows: int,
+                   guest: Column | None = None) -> DataFrame:
     """Deals every group into blocks of about ``block_rows`` members and sends
     each member wherever its block meets another block of the group or itself.
 
     Adds ``low`` and ``high``, the blocks that meet, and ``block``, the
     member's own. Rows that agree in ``group``, ``low`` and ``high`` are at
     most about two blocks, whatever the size of the group, and every pair of
-    members meets. Groups of one are left out.
+    members meets. Members for which ``guest`` holds have blocks of their own
+    and meet only the others. Groups without a pair to compare are left out.
     """
-    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    blocks = F.ceil(F.col("_n") / block_rows)
+    members = members.withColumn("_guest", F.lit(False) if guest is None else guest)
+    sizes = members.groupBy(group).agg(F.count_if(~F.col("_guest")).alias("_own"), F.count_if("_guest").alias("_guests"))
+    sizes = sizes.where("_own > 0 and _own + _guests > 1")
+    count = lambda n: F.ceil(F.col(n) / block_rows).cast("int")
+    spread = lambda blocks: F.pmod(F.xxhash64(id_col), blocks).cast("int")
+    others = F.when(F.col("_guest"), count("_own")).otherwise(count("_own") + count("_guests"))
     return (members.join(sizes, group)
-            .withColumn("block", F.pmod(F.xxhash64(id_col), blocks).cast("int"))
-            .withColumn("_other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
+            .withColumn("block", F.when(F.col("_guest"), count("_own") + spread(count("_guests"))).otherwise(spread(count("_own"))))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), others - 1)))
             .withColumns({"low": F.least("block", "_other"), "high": F.greatest("block", "_other")})
-            .drop("_other", "_n"))
+            .drop("_other", "_own", "_guests", "_guest"))
 
 
 def smallest_linked(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The smallest id that each row reaches over a symmetric matrix of links."""
     best = ids.copy()
-    while True:
+    while len(ids):
         reached = np.minimum(best, np.where(linked, best[None, :], np.iinfo(best.dtype).max).min(axis=1))
         if (reached == best).all():
-            return best
+            break
         best = reached
+    return best
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

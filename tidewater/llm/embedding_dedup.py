@@ -60,24 +60,27 @@ def cells(vector: Column, pivots: np.ndarray, radius: float) -> Column:
 
 
 def count_links(members: Column, min_cosine: float) -> Column:
-    """Links of each member (``id``, ``home``, ``block``, ``vector``) of two
-    blocks of a cell, and the smallest id it reaches over them."""
+    """Links between two blocks of a cell, or within one: how many each member
+    (``id``, ``block``, ``vector``) has, and the smallest id it reaches."""
     @F.arrow_udf("array<struct<id: bigint, links: bigint, root: bigint>>")
     def found(groups: pa.Array) -> pa.Array:
         out = []
         for group in groups:
-            rows = group.values
-            ids, home, block = (rows.field(k).to_numpy(zero_copy_only=False) for k in range(3))
-            vectors = units(rows.field(3))
-            linked = vectors @ vectors.T >= min_cosine
-            np.fill_diagonal(linked, False)
-            # Of two guests the pair belongs to another cell; of two members of
-            # one block, to where that block meets itself.
-            linked &= (home[:, None] | home[None, :]) & ((block[:, None] != block[None, :]) | (block.min() == block.max()))
-            links = linked.sum(axis=1)
-            some = np.flatnonzero(links)
-            roots = smallest_linked(linked[np.ix_(some, some)], ids[some]) if len(some) else ids[:0]
-            out.append([{"id": i, "links": n, "root": r} for i, n, r in zip(ids[some].tolist(), links[some].tolist(), roots.tolist())])
+            ids, block = (group.values.field(k).to_numpy(zero_copy_only=False) for k in range(2))
+            vectors = units(group.values.field(2))
+            low, high = (np.flatnonzero(block == b) for b in (block.min(), block.max()))
+            linked = vectors[low] @ vectors[high].T >= min_cosine
+            if low[0] == high[0]:
+                np.fill_diagonal(linked, False)
+            left, right = linked.any(axis=1), linked.any(axis=0)
+            # Only members with links go on, as one square matrix.
+            some = np.union1d(low[left], high[right])
+            square = np.zeros((len(some), len(some)), bool)
+            square[np.ix_(np.searchsorted(some, low[left]), np.searchsorted(some, high[right]))] = linked[np.ix_(left, right)]
+            square |= square.T
+            roots = smallest_linked(square, ids[some])
+            out.append([{"id": i, "links": n, "root": r}
+                        for i, n, r in zip(ids[some].tolist(), square.sum(axis=1).tolist(), roots.tolist())])
         return pa.array(out, pa.list_(pa.struct([("id", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])))
 
     return found(members)
@@ -106,9 +109,8 @@ def near_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embed
         pivots = choose_pivots(units(sample), n_pivots)
         placed = same.withColumn("cells", cells(F.col("vector"), pivots, float(np.sqrt(2 - 2 * min_cosine))))
         members = placed.select("id", "vector", F.posexplode("cells").alias("at", "cell"))
-        members = members.select("cell", "id", (F.col("at") == 0).alias("home"), "vector")
-        blocks = in_block_pairs(members, "cell", "id", BLOCK_ROWS).groupBy("cell", "low", "high").agg(
-            F.collect_list(F.struct("id", "home", "block", "vector")).alias("members"))
+        blocks = in_block_pairs(members, "cell", "id", BLOCK_ROWS, guest=F.col("at") > 0).groupBy("cell", "low", "high").agg(
+            F.collect_list(F.struct("id", "block", "vector")).alias("members"))
         found = blocks.select(F.inline(count_links(F.col("members"), min_cosine)))
         links = found if links is None else links.unionByName(found)
     if links is None:
