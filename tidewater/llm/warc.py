@@ -132,7 +132,9 @@ def write_archives(pages: DataFrame, path: str, min_payload: int = 0, date: str
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     size, digest = F.octet_length("html"), F.sha1(F.col("html").cast("binary"))
-    n_archives = max(1, -(-(pages.agg(F.sum(size)).first()[0] or 0) // ARCHIVE_BYTES))
+    # At least as many as a join makes, so that it takes over this partitioning.
+    n_archives = max(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                     -(-(pages.agg(F.sum(size)).first()[0] or 0) // ARCHIVE_BYTES))
     digests = pages.where((size >= min_payload) & F.col("page_id").isNotNull()).select("page_id", digest.alias("digest"))
     shared = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
     # Only ids and digests meet here; one digest may have most of the pages.
