@@ -24,7 +24,7 @@ from tidewater.llm.text import read_table, whole_text
 # How the texts are split before merging; merges never cross a match.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 100_000
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 250_000
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
