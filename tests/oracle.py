@@ -47,8 +47,10 @@ def _close(a, b, tol):
         return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
+    if isinstance(a, int) and isinstance(b, int):
+        return a == b
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return math.isclose(a, b, rel_tol=max(tol, 1e-9), abs_tol=tol)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=tol)
     return a == b
 
 

@@ -74,14 +74,16 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
         return spark.createDataFrame([], schema)
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
-    width = (hi - lo) / bins
-    binned = (vals.select(F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)),
-                                  F.lit(bins - 1)).cast("int").alias("bin"))
+    edge = lambda k: F.lit(lo) + k * F.lit(hi - lo) / F.lit(bins)
+    # A quotient may round to the wrong side of an edge, so the edges decide.
+    near = F.floor((F.col("x") - F.lit(lo)) / F.lit((hi - lo) / bins))
+    side = (F.col("x") >= edge(near + 1)).cast("int") - (F.col("x") < edge(near)).cast("int")
+    binned = (vals.select(F.greatest(F.least(near + side, F.lit(bins - 1)), F.lit(0)).cast("int").alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
     edges = spark.range(bins).select(
         F.col("id").cast("int").alias("bin"),
-        (F.lit(lo) + F.col("id") * F.lit(hi - lo) / F.lit(bins)).alias("lower"),
-        (F.lit(lo) + (F.col("id") + 1) * F.lit(hi - lo) / F.lit(bins)).alias("upper"))
+        edge(F.col("id")).alias("lower"),
+        edge(F.col("id") + 1).alias("upper"))
     return (edges.join(binned, "bin", "left")
             .select("bin", "lower", "upper", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 

@@ -148,9 +148,9 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
     """Rows, distinct rows, repeats and the number of rows occurring more than
     once, comparing all columns with NULL equal to NULL."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.sum("_n").cast("long").alias("n_rows"),
+    return groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
                       F.count(F.lit(1)).alias("n_distinct"),
-                      (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("n_repeats"),
+                      (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("n_repeats"),
                       F.count_if(F.col("_n") > 1).alias("n_groups"))
 
 

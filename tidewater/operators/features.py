@@ -116,5 +116,5 @@ def recency_score(days: Column) -> Column:
 
 
 def ratio_floor_one(num, den) -> Column:
-    """num / max(den, 1)."""
-    return safe_div(col(num), F.greatest(col(den), F.lit(1)))
+    """num / max(den, 1); missing where the denominator is."""
+    return safe_div(col(num), F.when(col(den).isNotNull(), F.greatest(col(den), F.lit(1))))

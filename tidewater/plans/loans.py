@@ -299,7 +299,7 @@ def batch_totals(df: DataFrame) -> DataFrame:
     age = nan_to_null("applicant_age")
     return df.agg(F.count(F.lit(1)).alias("n_rows"),
                   F.count_if(F.col("approved") == 1).alias("n_approved"),
-                  (F.count_if(F.col("approved") == 1) / F.count(F.lit(1))).alias("approval_rate"),
+                  F.try_divide(F.count_if(F.col("approved") == 1), F.count(F.lit(1))).alias("approval_rate"),
                   F.count(age).alias("n_age"), F.avg(age).alias("mean_age"))
 
 

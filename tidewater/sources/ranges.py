@@ -16,4 +16,5 @@ def linspace(spark: SparkSession, a: float, b: float, n: int, name: str = "x") -
     if n == 1:
         return spark.range(1).select(F.lit(float(a)).alias(name))
     step = (b - a) / (n - 1)
-    return spark.range(n).select((F.lit(float(a)) + F.col("id") * F.lit(step)).alias(name))
+    return spark.range(n).select(
+        F.when(F.col("id") == n - 1, F.lit(float(b))).otherwise(F.lit(float(a)) + F.col("id") * F.lit(step)).alias(name))
