@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import regex as re_unicode
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -53,6 +54,14 @@ def test_encoding_equals_the_library_and_decodes_exactly(docs):
         assert bytes(row.decoded).decode() == text_of(i) and row.n == "kept"
 
 
+def test_texts_are_split_alike_within_and_beyond_the_basic_plane():
+    # Made up for the test: one character of every kind between words and spaces.
+    full = re_unicode.compile(bpe.SPLIT).findall
+    for start in range(0, 1 << 17, 509):
+        text = "".join(f" a{chr(i)}{chr(i)} 1" for i in range(start, start + 509) if not 0xD800 <= i < 0xE000)
+        assert bpe.splitter()(text) == full(text)
+
+
 def test_repeated_lines_stay_in_the_last_document(docs):
     held = defaultdict(set)
     for i in range(len(TEXTS)):

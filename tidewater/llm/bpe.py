@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from collections.abc import Callable
+from functools import cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -21,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.text import read_table, whole_text
 
-# How the texts are split before merging; merges never cross a match.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the texts are split before merging; merges never cross a match. All
+# character classes stand in brackets, so that ranges can take their place.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"""
 CHUNK_CHARS = 100_000
 KNOWN_WORDS = 250_000
 
@@ -32,6 +36,23 @@ def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, rank_file.splitlines()))}
 
 
+@cache
+def splitter() -> Callable[[str], list[str]]:
+    """Finds the matches of SPLIT in a text.
+
+    The standard engine is several times as fast as ``regex``, as it looks
+    characters up in a table. It has no Unicode classes, so they are written
+    out as ranges of the basic plane; texts with characters beyond it take
+    ``regex``.
+    """
+    plane, basic = "".join(map(chr, range(1 << 16))), SPLIT
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        runs = regex.findall(f"[{name}]+", plane)
+        basic = basic.replace(name, "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in runs))
+    quick, full = re.compile(basic).findall, regex.compile(SPLIT).findall
+    return lambda text: (quick if len(text.encode("utf-16-le")) == 2 * len(text) else full)(text)
+
+
 class MergeReplay:
     """Encodes lists of words; holds the words of earlier lists, up to a bound."""
 
@@ -135,12 +156,12 @@ def _encoder(rank_file: bytes) -> MergeReplay:
     return _encoders[rank_file]
 
 
-def encode(text: Column, rank_file: bytes, pattern: str = SPLIT) -> Column:
+def encode(text: Column, rank_file: bytes) -> Column:
     """Token ids of a text, packed as little-endian unsigned 32-bit integers.
     A missing text gives null, an empty one no ids."""
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder, split, out, chunk, size = _encoder(rank_file), regex.compile(pattern).findall, [], [], 0
+        encoder, split, out, chunk, size = _encoder(rank_file), splitter(), [], [], 0
         for one in texts:
             chunk.append(one.as_py() or "")
             size += len(chunk[-1])
