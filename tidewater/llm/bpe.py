@@ -28,7 +28,7 @@ from tidewater.llm.text import read_table, whole_text
 # character classes stand in brackets, so that ranges can take their place.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"""
 CHUNK_CHARS = 100_000
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 400_000
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -65,15 +65,20 @@ class MergeReplay:
                       for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
         self.first = np.array([self.pairs.get(a << 32 | b, -1) for a in self.ids.tolist() for b in self.ids.tolist()])
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], split) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         words = [split(text) for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        known = self.known
+        if len(self.known) > KNOWN_WORDS // 2:
+            # Words met again since the last time move on; the others are forgotten.
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
         rest = []
         for word in set().union(*words).difference(known):
+            if word in older:
+                known[word] = older[word]
+                continue
             data = word.encode()
             rank = self.ranks.get(data)
             if rank is None:
