@@ -72,9 +72,10 @@ def bucketed(df: DataFrame, group_cols: list, order_cols: list,
     return stable(ranged)
 
 
-def running_sums(df: DataFrame, order_cols: list, sum_cols: list[str], group_cols: list | None = None,
-                 n_buckets: int | None = None, suffix: str = "_running") -> DataFrame:
-    """Inclusive running sums of ``sum_cols`` along a total order, per group.
+def running_figures(df: DataFrame, order_cols: list, sum_cols: list[str], max_cols: list[str],
+                    group_cols: list | None = None, n_buckets: int | None = None,
+                    suffix: str = "_running") -> DataFrame:
+    """Inclusive running sums and maxima along a total order, per group.
 
     Works for one group holding most rows: buckets split it, and the per
     bucket totals (buckets x groups-in-bucket rows) carry the offsets.
@@ -84,18 +85,25 @@ def running_sums(df: DataFrame, order_cols: list, sum_cols: list[str], group_col
     order = _order_exprs(order_cols)
     w_in = (Window.partitionBy("_bucket", *group_cols).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, 0))
-    local = b.select("*", *[F.coalesce(F.sum(c).over(w_in), F.lit(0)).alias(f"_l_{c}")
-                            for c in sum_cols])
-    totals = b.groupBy("_bucket", *group_cols).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(f"_t_{c}") for c in sum_cols])
     w_off = (Window.partitionBy(*group_cols).orderBy("_bucket")
              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select("_bucket", *group_cols, *[
-        F.coalesce(F.sum(f"_t_{c}").over(w_off), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
+    or_zero = lambda total: F.coalesce(total, F.lit(0))
+    local = b.select("*", *[or_zero(F.sum(c).over(w_in)).alias(f"_l_{c}") for c in sum_cols],
+                     *[F.max(c).over(w_in).alias(f"_l_{c}") for c in max_cols])
+    totals = b.groupBy("_bucket", *group_cols).agg(
+        *[or_zero(F.sum(c)).alias(f"_t_{c}") for c in sum_cols], *[F.max(c).alias(f"_t_{c}") for c in max_cols])
+    offsets = totals.select("_bucket", *group_cols, *[or_zero(F.sum(f"_t_{c}").over(w_off)).alias(f"_o_{c}") for c in sum_cols],
+                            *[F.max(f"_t_{c}").over(w_off).alias(f"_o_{c}") for c in max_cols])
     out = local.join(offsets, ["_bucket", *group_cols])
-    for c in sum_cols:
-        out = out.withColumn(c + suffix, F.col(f"_o_{c}") + F.col(f"_l_{c}"))
-    return out.drop("_bucket", *[f"_l_{c}" for c in sum_cols], *[f"_o_{c}" for c in sum_cols])
+    out = out.withColumns({c + suffix: F.col(f"_o_{c}") + F.col(f"_l_{c}") for c in sum_cols}
+                          | {c + suffix: F.greatest(f"_o_{c}", f"_l_{c}") for c in max_cols})
+    return out.drop("_bucket", *[f"_{part}_{c}" for part in "lo" for c in [*sum_cols, *max_cols]])
+
+
+def running_sums(df: DataFrame, order_cols: list, sum_cols: list[str], group_cols: list | None = None,
+                 n_buckets: int | None = None, suffix: str = "_running") -> DataFrame:
+    """Inclusive running sums of ``sum_cols`` along a total order, per group."""
+    return running_figures(df, order_cols, sum_cols, [], group_cols, n_buckets, suffix)
 
 
 def seeded_positions(df: DataFrame, key: str, seed: int, pos_col: str = "position") -> DataFrame:

@@ -47,13 +47,14 @@ def join_with_indicator(left: DataFrame, right: DataFrame, on: list[str],
     return j.withColumn(indicator, label).drop("_in_left", "_in_right")
 
 
-def join_with_suffixes(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
+def join_with_suffixes(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
                        suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Equi-join that suffixes only the clashing non-key columns."""
-    clash = (set(left.columns) & set(right.columns)) - set(on)
+    """Join on differently named keys that keeps both and suffixes clashing columns."""
+    clash = set(left.columns) & set(right.columns)
     lf = left.withColumnsRenamed({c: c + suffixes[0] for c in clash})
     rf = right.withColumnsRenamed({c: c + suffixes[1] for c in clash})
-    return lf.join(rf, on, how)
+    name = lambda key, suffix: key + suffix if key in clash else key
+    return lf.join(rf, lf[name(left_key, suffixes[0])] == rf[name(right_key, suffixes[1])], how)
 
 
 def key_profile(df: DataFrame, key: str) -> DataFrame:
