@@ -20,16 +20,17 @@ def one_col(spark, values, typ="double", name="x"):
 
 
 def test_iqr_fences(spark):
-    df = one_col(spark, [float(v) for v in [2, 3, 3, 4, 5, 5, 6, 7, 8, 8, 9, 100, -50]])
+    # Quartiles 20 and 40, so the fences lie 30 beyond them.
+    df = one_col(spark, [-11.0, 20.0, 30.0, 40.0, 71.0])
     r = cl.fence_report(df, ["x"]).first()
-    assert (r["lower"], r["upper"]) == (-4.5, 15.5)
+    assert (r["lower"], r["upper"]) == (-10.0, 70.0)
     assert (r["n_low"], r["n_high"]) == (1, 1)
 
 
 def test_negative_values_take_positive_mean(spark):
-    df = one_col(spark, [3.5, -1.2, 0.0, 7.8, -0.5, 4.1])
+    df = one_col(spark, [-9.0, 0.0, 10.0, 16.0, None])
     out = [r["y"] for r in cl.replace_invalid_with_valid_mean(df, "x", "y").collect()]
-    assert out[1] == pytest.approx(5.1333, abs=1e-4) and out[2] == 0.0 and out[0] == 3.5
+    assert out == [13.0, 0.0, 10.0, 16.0, None]
 
 
 def test_right_closed_bins_exclude_lowest_edge(spark):
@@ -39,23 +40,22 @@ def test_right_closed_bins_exclude_lowest_edge(spark):
     assert got == [None, "18-25", "25-35", None]
 
 
-def test_softmax_fixture(spark):
-    df = spark.createDataFrame([([2.0, 1.0, 0.1],)], "v array<double>")
-    p = df.select(ar.softmax("v")).first()[0]
-    assert p == pytest.approx([0.6590, 0.2424, 0.0986], abs=1e-4)
+def test_softmax_shares_follow_the_exponentials(spark):
+    df = spark.createDataFrame([([math.log(5), math.log(3), math.log(12)],)], "v array<double>")
+    assert df.select(ar.softmax("v")).first()[0] == pytest.approx([0.25, 0.15, 0.6])
 
 
-def test_dot_fixture(spark):
-    df = spark.createDataFrame([([1.0, 2.0, 3.0],)], "v array<double>")
-    assert df.select(ar.dot("v", [4, 5, 6])).first()[0] == 32.0
+def test_dot_product(spark):
+    df = spark.createDataFrame([([0.5, -2.0, 7.0],)], "v array<double>")
+    assert df.select(ar.dot("v", [8, 3, 1])).first()[0] == 5.0
 
 
-def test_log_loss_fixture(spark):
-    # Made-up scores and labels for one model and day.
-    rows = [(0.9, 1), (0.2, 0), (0.8, 1), (0.3, 1)]
+def test_log_loss_is_the_mean_of_the_surprises(spark):
+    # Made-up scores: the true labels got odds of 1/2, 1/4 and 1/8.
+    rows = [(0.5, 1), (0.75, 0), (0.125, 1)]
     df = spark.createDataFrame([("m", dt.datetime(2024, 1, 1), p, y) for p, y in rows],
                                "model_id string, served_at timestamp_ntz, pred_score double, true_label bigint")
-    assert mon.daily_log_loss(df).first()["log_loss"] == pytest.approx(0.4389, abs=1e-4)
+    assert mon.daily_log_loss(df).first()["log_loss"] == pytest.approx(2 * math.log(2), abs=1e-4)
 
 
 def test_round_half_even_on_scaled_value(spark):

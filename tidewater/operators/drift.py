@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.semantics import safe_div
 from tidewater.operators.ranking import bucketed
 
 PSI_EPS = 1e-6
@@ -48,30 +49,38 @@ def bin_of(value, edges) -> "F.Column":
     return F.when(inside & (n_bins >= 1), F.least(idx, n_bins - 1))
 
 
-def psi(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[str] | None = None,
+def psi(ref_long: DataFrame, cur_long: DataFrame, wanted: DataFrame | None = None,
         bins: int = 10, eps: float = PSI_EPS) -> DataFrame:
     """PSI per (group..., feature): sum over all bins of
-    (cur - ref) * ln(cur / ref), each share count / N + eps."""
-    group_cols = list(group_cols or [])
+    (cur - ref) * ln(cur / ref), each share count / N + eps.
+
+    ``wanted`` holds one row per feature to score, with any group columns
+    beside ``feature``; without it the features of the current sample are
+    scored. A feature without values in either sample has no PSI (NULL).
+    """
+    wanted = cur_long.select("feature").distinct() if wanted is None else wanted
+    group_cols = [c for c in wanted.columns if c != "feature"]
     edges = fit_edges(ref_long, bins)
     # The edge table has one short row per feature; broadcasting it is safe.
     e = F.broadcast(edges)
     ref_b = ref_long.join(e, "feature").select("feature", bin_of(F.col("value"), F.col("edges")).alias("bin"))
     ref_counts = ref_b.where(F.col("bin").isNotNull()).groupBy("feature", "bin").agg(
         F.count(F.lit(1)).alias("ref_n"))
-    cur_b = cur_long.join(e, "feature").select(*group_cols, "feature",
+    cur_b = cur_long.join(e, "feature", "left").select(*group_cols, "feature",
                                                bin_of(F.col("value"), F.col("edges")).alias("bin"))
     cur_totals = cur_b.groupBy(*group_cols, "feature").agg(F.count(F.lit(1)).alias("n_cur"))
     cur_counts = cur_b.where(F.col("bin").isNotNull()).groupBy(*group_cols, "feature", "bin").agg(
         F.count(F.lit(1)).alias("cur_n"))
-    grid = (cur_totals.join(e, "feature")
-            .select(*group_cols, "feature", "n_cur", "n_ref", (F.size("edges") - 1).alias("n_bins"),
+    grid = (wanted.join(cur_totals, [*group_cols, "feature"], "left").join(e, "feature", "left")
+            .select(*group_cols, "feature", F.coalesce("n_cur", F.lit(0)).alias("n_cur"),
+                    F.coalesce("n_ref", F.lit(0)).alias("n_ref"),
+                    F.when(F.col("edges").isNull(), 0).otherwise(F.size("edges") - 1).alias("n_bins"),
                     F.explode_outer(F.when(F.size("edges") >= 2,
                                            F.sequence(F.lit(0), F.size("edges") - 2))).alias("bin")))
     cells = (grid.join(ref_counts, ["feature", "bin"], "left")
              .join(cur_counts, [*group_cols, "feature", "bin"], "left"))
-    ref_s = F.coalesce("ref_n", F.lit(0)) / F.col("n_ref") + F.lit(eps)
-    cur_s = F.coalesce("cur_n", F.lit(0)) / F.col("n_cur") + F.lit(eps)
+    ref_s = safe_div(F.coalesce("ref_n", F.lit(0)), F.col("n_ref")) + F.lit(eps)
+    cur_s = safe_div(F.coalesce("cur_n", F.lit(0)), F.col("n_cur")) + F.lit(eps)
     term = F.when(F.col("bin").isNotNull(), (cur_s - ref_s) * F.ln(cur_s / ref_s))
     return (cells.groupBy(*group_cols, "feature", "n_ref", "n_cur", "n_bins")
             .agg(F.when(F.max("n_bins") >= 1, F.sum(term)).alias("psi"))
@@ -117,7 +126,8 @@ def ks_interpolated(ref_long: DataFrame, cur_long: DataFrame, n_buckets: int | N
                             F.min("t_min").over(later).alias("o_b"))
     sizes = totals.groupBy("feature").agg(F.sum("t_ref").alias("n_ref"), F.sum("t_cur").alias("n_cur"),
                                           F.min("t_min").alias("cur_min"), F.max("t_max").alias("cur_max"))
-    rows = (local.join(offsets, ["_bucket", "feature"]).join(sizes, "feature")
+    # One short row per feature, and features are columns of a table.
+    rows = (local.join(offsets, ["_bucket", "feature"]).join(F.broadcast(sizes), "feature")
             .where(F.col("ref_cnt") > 0))
     v = F.col("value")
     cum_ref = F.col("o_ref") + F.col("l_ref")

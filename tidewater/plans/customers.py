@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from tidewater.functions.semantics import nan_to_null, skewness_agg, weekday_monday0
 from tidewater.operators import features as fe
 from tidewater.operators import ranking as rk
+from tidewater.operators.relational import skew_aware_join
 from tidewater.session import run_path
 from tidewater.sources.tables import read_distinct
 
 SCALED = ["age", "tenure_months", "monthly_charge", "total_charges", "n_support_calls"]
 REFERENCE_DATE = "2024-01-01 00:00:00"
 SEED = 99
-TOP_K_LIMIT = 100_000   # larger samples use the distributed global positions
 
 
 def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def churn_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = accounts(spark, tables_dir)
     rates = fe.target_rate(df, "plan", "churn").select(
         "plan", F.col("churn_rate").alias("plan_target_enc"))
-    j = df.join(rates, "plan", "left")
+    j = skew_aware_join(df, rates, "plan")
     total = nan_to_null("total_charges")
     clv = F.when((F.col("plan_target_enc").isNull()) | (F.col("plan_target_enc") == 0)
                  | total.isNull(), F.lit(0.0)).otherwise(total / F.col("plan_target_enc"))
@@ -229,14 +229,8 @@ SEEDED_SHUFFLE_SQL = f"SELECT customer_id, position FROM ({SEEDED_RANK_SQL})"
 def seeded_sample(spark: SparkSession, tables_dir: str, n: int = 1000,
                   seed: int = SEED) -> DataFrame:
     """Exactly n customers (all if fewer) without replacement."""
-    df = accounts(spark, tables_dir)
-    cols = df.columns
-    if n <= TOP_K_LIMIT:
-        # A bounded sample is a top-k on the seeded hash: each task keeps at
-        # most n rows, so no global ranking of all customers is needed.
-        return (df.withColumn("_h", rk.seeded_hash("customer_id", seed))
-                .orderBy("_h", "customer_id").limit(n).select(*cols))
-    return _seeded(spark, tables_dir, seed).where(F.col("position") < n).select(*cols)
+    return (_seeded(spark, tables_dir, seed).where(F.col("position") < n)
+            .select(*accounts(spark, tables_dir).columns))
 
 
 SEEDED_SAMPLE_SQL = f"""SELECT customer_id, age, tenure_months, monthly_charge, total_charges,
@@ -267,20 +261,21 @@ FROM r, n
 PLAN_ORDER = {"basic": 0, "standard": 1, "premium": 2}
 
 
-def churn_categorical_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ordinal plan code, one-hot contract columns (first value in sorted order
-    dropped; missing is all false) and the plan's churn rate per customer."""
+# Contract terms in sorted order; the first has no column of its own.
+CONTRACTS = ["month-to-month", "one-year", "two-year"]
+
+
+def churn_categorical_encoding(spark: SparkSession, tables_dir: str,
+                               contracts: list[str] = CONTRACTS) -> DataFrame:
+    """Ordinal plan code, one-hot contract columns (the first term dropped;
+    missing or unlisted terms are all false) and the plan's churn rate per customer."""
     df = accounts(spark, tables_dir)
-    contracts = [r[0] for r in df.select("contract").where(F.col("contract").isNotNull())
-                 .distinct().orderBy("contract").limit(1001).collect()]
-    if len(contracts) > 1000:
-        raise ValueError("contract has too many distinct values to encode")
     rates = fe.target_rate(df, "plan", "churn").select(
         "plan", F.col("churn_rate").alias("plan_target_enc"))
     code = F.create_map(*[F.lit(x) for kv in PLAN_ORDER.items() for x in kv])
     dummies = [F.coalesce(F.col("contract") == F.lit(v), F.lit(False)).alias(f"contract_{v}")
                for v in contracts[1:]]
-    return (df.join(rates, "plan", "left")
+    return (skew_aware_join(df, rates, "plan")
             .select("customer_id", F.try_element_at(code, F.col("plan")).cast("int").alias("plan_ordinal"),
                     *dummies, "plan_target_enc"))
 

@@ -1,7 +1,8 @@
 """Drift and profiling jobs over the prediction log.
 
-Reference and current samples are date ranges of the deduplicated log; the
-date filters are half-open ranges on served_at that reach the Parquet scan.
+Reference and current samples are date ranges of the deduplicated log, as
+half-open ranges on served_at. Parquet keeps no usable statistics for zone-less
+timestamps, so a filter skips data only where the log is partitioned by day.
 """
 
 from __future__ import annotations
@@ -28,9 +29,14 @@ def samples(spark: SparkSession, tables_dir: str, features=FEATURES) -> tuple[Da
     return dr.to_long(ref, features), dr.to_long(cur, features)
 
 
+def monitored(spark: SparkSession, features=FEATURES) -> DataFrame:
+    """One row per monitored feature, whether or not it has values."""
+    return spark.createDataFrame([(f,) for f in features], "feature string")
+
+
 def psi_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     ref, cur = samples(spark, tables_dir)
-    return dr.psi(ref, cur).select("feature", "n_ref", "n_cur", "n_bins", "psi")
+    return dr.psi(ref, cur, monitored(spark)).select("feature", "n_ref", "n_cur", "n_bins", "psi")
 
 
 _SAMPLES_SQL = " UNION ALL ".join(
@@ -70,9 +76,9 @@ def ks_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ref, cur = samples(spark, tables_dir)
-    p = dr.psi(ref, cur).select("feature", "psi")
+    p = dr.psi(ref, cur, monitored(spark)).select("feature", "psi")
     k = dr.ks_interpolated(ref, cur).select("feature", "ks")
-    return (p.join(k, "feature", "full")
+    return (p.join(k, "feature", "left")
             .select("feature", "psi", "ks", dr.drift_status(F.col("psi")).alias("status")))
 
 
@@ -104,7 +110,8 @@ def weekly_drift(log: DataFrame, features=WEEKLY_FEATURES) -> DataFrame:
                        & (F.col("week_end") >= F.lit(WEEKLY_FIRST_LABEL).cast("date")))
     cur = dr.to_long(weeks.join(F.broadcast(keep.select("week_end")), "week_end"), features,
                      keep=["week_end"])
-    scores = dr.psi(ref, cur, group_cols=["week_end"])
+    wanted = keep.select("week_end", F.explode(F.array(*map(F.lit, features))).alias("feature"))
+    scores = dr.psi(ref, cur, wanted)
     return (scores.join(keep, "week_end")
             .select("week_end", "feature", "n_rows", "psi",
                     dr.drift_status(F.col("psi")).alias("status")))

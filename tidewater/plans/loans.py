@@ -36,7 +36,8 @@ CREDIT_EDGES = [300, 580, 670, 740, 800, 850]
 CREDIT_LABELS = ["poor", "fair", "good", "very_good", "exceptional"]
 EMPLOYMENT_CODES = {"employed": 2, "self-employed": 1, "unemployed": 0}
 EMPLOYMENT_DEFAULT = 1
-MAX_PURPOSE_VALUES = 1000
+# Cleaned loan purposes in sorted order; the first has no column of its own.
+PURPOSES = ["auto", "business", "education", "home", "personal", "unknown"]
 
 
 def parse_application_ts(c) -> "F.Column":
@@ -111,23 +112,16 @@ def clean(kept: DataFrame) -> DataFrame:
         parse_application_ts("application_ts").alias("application_ts"))
 
 
-def fit_purpose_vocabulary(cleaned: DataFrame) -> list[str]:
-    """Sorted distinct purposes (a bounded vocabulary, capped)."""
-    rows = (cleaned.select("purpose").where(F.col("purpose").isNotNull()).distinct()
-            .orderBy("purpose").limit(MAX_PURPOSE_VALUES + 1).collect())
-    values = [r[0] for r in rows]
-    if len(values) > MAX_PURPOSE_VALUES:
-        raise ValueError("purpose has too many distinct values to encode")
-    return values
+def transform(cleaned: DataFrame, purposes: list[str] = PURPOSES) -> DataFrame:
+    """Ratios, logs, bins, encodings and calendar features.
 
-
-def transform(cleaned: DataFrame, purposes: list[str] | None = None) -> DataFrame:
-    """Ratios, logs, bins, encodings and calendar features."""
-    vocab = purposes if purposes is not None else fit_purpose_vocabulary(cleaned)
+    The columns follow from ``purposes`` alone, so every run gives the same
+    table layout; a purpose outside the list is false in all of them.
+    """
     enc = F.create_map(*[F.lit(x) for kv in EMPLOYMENT_CODES.items() for x in kv])
     ts = F.col("application_ts")
     dummies = [F.coalesce(F.col("purpose") == F.lit(v), F.lit(False)).alias(f"purpose_{v}")
-               for v in vocab[1:]]
+               for v in purposes[1:]]
     return cleaned.select(
         *cleaned.columns,
         fe.ratio_floor_one("loan_amount", "annual_income").alias("debt_to_income"),
@@ -341,9 +335,8 @@ def validation_verdict(spark: SparkSession, tables_dir: str,
     raw = raw_applications(spark, tables_dir)
     schema = va.schema_findings(spark, raw, EXPECTED_LOAN_SCHEMA)
     values = va.value_findings(raw, LOAN_CONSTRAINTS)
-    findings = (schema.select(F.lit("schema").alias("kind"), "column",
-                              F.col("finding").alias("check"))
-                .unionByName(values.select(F.lit("value").alias("kind"), "column", "check")))
+    findings = (schema.withColumnRenamed("finding", "check").withColumn("kind", F.lit("schema"))
+                .unionByName(values.withColumn("kind", F.lit("value")), allowMissingColumns=True))
     path = run_path(spark, "validation_findings", table_name)
     findings.write.parquet(path)
     written = spark.read.parquet(path)

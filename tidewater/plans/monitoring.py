@@ -230,8 +230,8 @@ def slow_request_filter(spark: SparkSession, tables_dir: str, month: str = "2024
                         predicate: str = SLOW_REQUEST_PREDICATE) -> DataFrame:
     """Slow requests of a month and region set, the filter given as text.
 
-    The month becomes a half-open range on served_at, which the Parquet scan
-    can push down; comparisons with NULL or NaN are false.
+    The month becomes a half-open range on served_at; comparisons with NULL or
+    NaN are false.
     """
     start, end = month_bounds(month)
     log = read_table(spark, tables_dir, "prediction_log")

@@ -187,15 +187,19 @@ def clean_profiles(df: DataFrame) -> DataFrame:
     all_missing = F.lit(True)
     for c in df.columns:
         all_missing = all_missing & cl.missing(df, c)
+    declared = df.schema
     df = cl.drop_sparse_columns(df.where(~all_missing), 0.5)
+    kept = df.columns
     # (2) fills fitted over all rows, repeats included
-    stats = df.agg(F.median(nan_to_null("age")).alias("age"),
-                   F.median(nan_to_null("score")).alias("score"),
-                   F.avg(nan_to_null("income")).alias("income")).first()
+    fits = {"age": F.median, "score": F.median, "income": F.avg}
+    stats = df.agg(F.count(F.lit(1)), *[fit(nan_to_null(c)).alias(c) for c, fit in fits.items() if c in kept]).first()
     df = df.select(
         *[F.coalesce(nan_to_null(c), F.lit(stats[c])).alias(c) if c in ("age", "score", "income")
           else F.coalesce(F.col(c), F.lit("UNKNOWN")).alias(c) if c in ("category", "city")
           else F.col(c) for c in df.columns])
+    # Dropped columns stay in the result, without values.
+    df = df.select(*[F.col(f.name) if f.name in kept else F.lit(None).cast(f.dataType).alias(f.name)
+                     for f in declared])
     # (3) exact repeats: copies share user_id
     df = df.dropDuplicates(["user_id"])
     # (4) dates and money, (5) integer age, (6) canonical city

@@ -17,6 +17,7 @@ from tidewater.functions.semantics import (
     MICROS_PER_DAY, nan_to_null, round_half_even, safe_div, week_end_sunday)
 from tidewater.operators import aggregate as agg
 from tidewater.operators import windows as win
+from tidewater.operators.relational import skew_aware_join
 from tidewater.sources.tables import read_distinct
 
 MEASURES = ["requests", "error_count", "latency_ms", "latency_p95_ms", "accuracy"]
@@ -146,7 +147,7 @@ FROM r
 def high_error_reports_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = serving_reports(spark, tables_dir)
     med = df.groupBy("model").agg(F.median("error_count").alias("median_errors"))
-    return (df.join(med, "model")
+    return (skew_aware_join(df, med, "model", "inner")
             .groupBy("model", "median_errors")
             .agg(F.count_if(F.col("error_count") > F.col("median_errors")).alias("n_high")))
 
@@ -349,7 +350,8 @@ SELECT * FROM r WHERE daily_latency > roll_mean + 2 * roll_std
 
 def accuracy_drift_alerts(spark: SparkSession, tables_dir: str, rows: int = 7,
                           baseline_rows: int = 30, n_std: float = 2.0) -> DataFrame:
-    """Per model, days whose seven-day mean accuracy fell below the baseline band."""
+    """Per model, days whose seven-day mean accuracy fell below the baseline band.
+    A model without accuracy values has no threshold and no alert days."""
     df = serving_reports(spark, tables_dir)
     daily = (df.groupBy("model", F.to_date("window_start").alias("day"))
              .agg(F.avg("accuracy").alias("accuracy"))
@@ -363,10 +365,11 @@ def accuracy_drift_alerts(spark: SparkSession, tables_dir: str, rows: int = 7,
                                   .alias("threshold")))
     flagged = rolled.join(base, "model").withColumn(
         "_alert", F.coalesce(F.col("acc_7d") < F.col("threshold"), F.lit(False)))
-    return flagged.groupBy("model", "threshold").agg(
+    alerts = flagged.groupBy("model", "threshold").agg(
         F.count_if("_alert").alias("n_alert_days"),
         F.min(F.when(F.col("_alert"), F.col("day"))).alias("first_alert"),
         F.max(F.when(F.col("_alert"), F.col("day"))).alias("last_alert"))
+    return df.select("model").distinct().join(alerts, "model", "left").fillna(0, ["n_alert_days"])
 
 
 ACCURACY_DRIFT_ALERTS_SQL = """
@@ -456,7 +459,7 @@ def group_relative_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = df.groupBy("model").agg(F.avg("latency_ms").alias("model_mean"),
                                     F.stddev_samp("latency_ms").alias("_std"),
                                     F.median("latency_ms").alias("_median"))
-    j = df.join(stats, "model")
+    j = skew_aware_join(df, stats, "model", "inner")
     diff = F.col("latency_ms") - F.col("model_mean")
     return j.select("instance_id", "window_start", "model", "latency_ms", "model_mean",
                     diff.alias("latency_vs_model"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.semantics import finite_or_null
 from tidewater.operators.relational import first_per_key
 from tidewater.session import run_path
 from tidewater.sources.tables import SCHEMAS, read_table
@@ -43,6 +44,12 @@ def read_csv_declared(spark: SparkSession, path: str, schema: str,
         .otherwise(F.col(f.name)).cast(f.dataType).alias(f.name) for f in target.fields])
 
 
+def without_non_finite(df: DataFrame) -> DataFrame:
+    """NaN and infinities, which JSON cannot hold, become NULL."""
+    return df.select(*[finite_or_null(f.name).alias(f.name) if f.dataType in (T.DoubleType(), T.FloatType())
+                       else F.col(f.name) for f in df.schema])
+
+
 def write_jsonl(df: DataFrame, path: str) -> None:
     df.write.option("ignoreNullFields", "false").json(path)
 
@@ -52,10 +59,14 @@ def read_json(spark: SparkSession, path: str, schema: str, multiline: bool = Fal
             .option("recursiveFileLookup", "true").json(path))
 
 
+ARRAY_ROWS = 1 << 14
+
+
 def write_json_array(df: DataFrame, path: str) -> None:
-    """One JSON array of objects per input partition (a bounded shard), each
-    shard in its own file; nulls are written as null."""
-    rows = df.select(F.spark_partition_id().alias("shard"),
+    """JSON arrays of at most ARRAY_ROWS objects, each in its own file; nulls
+    are written as null."""
+    # The id counts the rows of each partition and holds the partition above them.
+    rows = df.select(F.floor(F.monotonically_increasing_id() / ARRAY_ROWS).alias("shard"),
                      F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("j"))
     shards = rows.groupBy("shard").agg(
         F.concat(F.lit("["), F.array_join(F.collect_list("j"), ","), F.lit("]")).alias("value"))
@@ -102,6 +113,43 @@ def land_csv(spark: SparkSession, csv_path: str, schema: str, out_path: str,
     return spark.read.schema(schema).parquet(out_path)
 
 
+EXPORTS = ["json", "jsonl"]
+
+
+def compare_exports(source: DataFrame, landed: DataFrame, key: str) -> DataFrame:
+    """Rows missing, added and changed per export of ``landed`` against ``source``.
+
+    Rows are compared as a multiset over all source columns, NULL equal to
+    NULL. A missing and an added row with the same ``key`` are one changed row.
+    """
+    cols = source.columns
+    expected = source.select(F.explode(F.array(*map(F.lit, EXPORTS))).alias("export"), *cols, F.lit(1).alias("_n"))
+    surplus = (expected.unionByName(landed.select("export", *cols, F.lit(-1).alias("_n")))
+               .groupBy("export", *cols).agg(F.sum("_n").alias("_n")))
+    zero = F.lit(0)
+    by_key = surplus.groupBy("export", key).agg(F.sum(F.greatest("_n", zero)).alias("_missing"),
+                                                F.sum(F.greatest(-F.col("_n"), zero)).alias("_added"))
+    changed = F.least("_missing", "_added")
+    return by_key.groupBy("export").agg(F.sum(F.col("_missing") - changed).alias("n_missing"),
+                                        F.sum(F.col("_added") - changed).alias("n_added"),
+                                        F.sum(changed).alias("n_changed"))
+
+
+def land_json(spark: SparkSession, arrays_path: str, lines_path: str, schema: str, source: DataFrame,
+              key: str, out_path: str) -> DataFrame:
+    """One typed table from an export as JSON arrays and one as JSON Lines.
+
+    Each row carries the ``export`` it came from. The comparison with
+    ``source`` is written beside the table, under ``comparison``.
+    """
+    parts = [read_json(spark, arrays_path, schema, multiline=True).select(F.lit("json").alias("export"), "*"),
+             read_json(spark, lines_path, schema).select(F.lit("jsonl").alias("export"), "*")]
+    parts[0].unionByName(parts[1]).write.parquet(f"{out_path}/rows")
+    landed = spark.read.parquet(f"{out_path}/rows")
+    compare_exports(without_non_finite(source), landed, key).write.parquet(f"{out_path}/comparison")
+    return landed
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.semantics import nan_to_null
+from tidewater.functions.semantics import nan_to_null, safe_div
 
 
 def running_totals_query(spark: SparkSession, source_dir: str, schema: str, checkpoint_dir: str,
@@ -27,7 +27,7 @@ def running_totals_query(spark: SparkSession, source_dir: str, schema: str, chec
 
     def publish(batch: DataFrame, epoch: int) -> None:
         (batch.select("n_rows", "n_approved",
-                      (F.col("n_approved") / F.col("n_rows")).alias("approval_rate"), "n_age", "mean_age",
+                      safe_div(F.col("n_approved"), F.col("n_rows")).alias("approval_rate"), "n_age", "mean_age",
                       F.lit(epoch).cast("long").alias("batch_id"))
          .coalesce(1).write.mode("append").parquet(out_path))
 
