@@ -17,6 +17,8 @@ CASES = [
     (c.seeded_sample, c.SEEDED_SAMPLE_SQL, 0),
     (c.reproducible_split, c.REPRODUCIBLE_SPLIT_SQL, 0),
     (c.churn_categorical_encoding, c.CHURN_CATEGORICAL_ENCODING_SQL, 1e-12),
+    (c.churn_feature_matrix, c.CHURN_FEATURE_MATRIX_SQL, 1e-9),
+    (c.churn_matrix_summary, c.CHURN_MATRIX_SUMMARY_SQL, 1e-12),
 ]
 
 

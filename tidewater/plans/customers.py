@@ -9,7 +9,7 @@ not depend on partitioning and no step puts all rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.semantics import nan_to_null, skewness_agg, weekday_monday0
@@ -61,12 +61,11 @@ CHURN_NUMERIC_SCALING_SQL = "WITH a AS (SELECT DISTINCT * FROM customer_accounts
     for c in SCALED) + " FROM a, s"
 
 
-def churn_derived_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = accounts(spark, tables_dir)
+def derived_features(df: DataFrame) -> list[Column]:
+    """Ratios, products and flags; the quantile behind ``high_value`` is fitted on ``df``."""
     p75 = fe.fit_quantile(df, "monthly_charge", 0.75)
     total = nan_to_null("total_charges")
-    return df.select(
-        "customer_id",
+    return [
         fe.ratio_floor_one(total, "tenure_months").alias("charge_per_month"),
         fe.ratio_floor_one("n_support_calls", "tenure_months").alias("support_per_month"),
         (F.col("age") * F.col("tenure_months")).alias("age_x_tenure"),
@@ -74,7 +73,12 @@ def churn_derived_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.log1p(total).alias("log_total_charges"),
         F.coalesce(F.col("monthly_charge") > F.lit(p75), F.lit(False)).cast("int").alias("high_value"),
         (F.col("tenure_months") > 24).cast("int").alias("veteran"),
-        (F.col("n_support_calls") > 5).cast("int").alias("at_risk"))
+        (F.col("n_support_calls") > 5).cast("int").alias("at_risk")]
+
+
+def churn_derived_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    df = accounts(spark, tables_dir)
+    return df.select("customer_id", *derived_features(df))
 
 
 CHURN_DERIVED_FEATURES_SQL = """
@@ -142,18 +146,22 @@ FROM r
 """
 
 
-def churn_login_features(spark: SparkSession, tables_dir: str,
-                         reference_date: str = REFERENCE_DATE) -> DataFrame:
-    df = accounts(spark, tables_dir)
+def login_features(reference_date: str = REFERENCE_DATE) -> list[Column]:
+    """Calendar parts and age of the last login."""
     ref = F.lit(reference_date).cast("timestamp_ntz")
     days = fe.days_between_floor(ref, F.col("last_login"))
     dow = weekday_monday0("last_login")
-    return df.select(
-        "customer_id", days.alias("days_since_login"),
+    return [
+        days.alias("days_since_login"),
         F.hour("last_login").alias("login_hour"), dow.alias("login_dayofweek"),
         F.coalesce(dow >= 5, F.lit(False)).cast("int").alias("login_is_weekend"),
         F.when(days.isNull(), F.lit(0)).otherwise(fe.recency_score(days)).cast("int")
-        .alias("recency_score"))
+        .alias("recency_score")]
+
+
+def churn_login_features(spark: SparkSession, tables_dir: str,
+                         reference_date: str = REFERENCE_DATE) -> DataFrame:
+    return accounts(spark, tables_dir).select("customer_id", *login_features(reference_date))
 
 
 CHURN_LOGIN_FEATURES_SQL = """
@@ -173,9 +181,7 @@ FROM d
 def churn_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total charges over the plan's churn rate; 0 when either is unusable."""
     df = accounts(spark, tables_dir)
-    rates = fe.target_rate(df, "plan", "churn").select(
-        "plan", F.col("churn_rate").alias("plan_target_enc"))
-    j = skew_aware_join(df, rates, "plan")
+    j = with_plan_rate(df)
     total = nan_to_null("total_charges")
     clv = F.when((F.col("plan_target_enc").isNull()) | (F.col("plan_target_enc") == 0)
                  | total.isNull(), F.lit(0.0)).otherwise(total / F.col("plan_target_enc"))
@@ -265,19 +271,26 @@ PLAN_ORDER = {"basic": 0, "standard": 1, "premium": 2}
 CONTRACTS = ["month-to-month", "one-year", "two-year"]
 
 
+def with_plan_rate(df: DataFrame) -> DataFrame:
+    """Adds the churn rate of each customer's plan."""
+    rates = fe.target_rate(df, "plan", "churn").select(
+        "plan", F.col("churn_rate").alias("plan_target_enc"))
+    return skew_aware_join(df, rates, "plan")
+
+
+def encoded_features(contracts: list[str] = CONTRACTS) -> list[Column]:
+    """Ordinal plan code and one column per contract term but the first."""
+    code = F.create_map(*[F.lit(x) for kv in PLAN_ORDER.items() for x in kv])
+    return [F.try_element_at(code, F.col("plan")).cast("int").alias("plan_ordinal"),
+            *[F.coalesce(F.col("contract") == F.lit(v), F.lit(False)).alias(f"contract_{v}") for v in contracts[1:]]]
+
+
 def churn_categorical_encoding(spark: SparkSession, tables_dir: str,
                                contracts: list[str] = CONTRACTS) -> DataFrame:
     """Ordinal plan code, one-hot contract columns (the first term dropped;
     missing or unlisted terms are all false) and the plan's churn rate per customer."""
-    df = accounts(spark, tables_dir)
-    rates = fe.target_rate(df, "plan", "churn").select(
-        "plan", F.col("churn_rate").alias("plan_target_enc"))
-    code = F.create_map(*[F.lit(x) for kv in PLAN_ORDER.items() for x in kv])
-    dummies = [F.coalesce(F.col("contract") == F.lit(v), F.lit(False)).alias(f"contract_{v}")
-               for v in contracts[1:]]
-    return (skew_aware_join(df, rates, "plan")
-            .select("customer_id", F.try_element_at(code, F.col("plan")).cast("int").alias("plan_ordinal"),
-                    *dummies, "plan_target_enc"))
+    return with_plan_rate(accounts(spark, tables_dir)).select("customer_id", *encoded_features(contracts),
+                                                              "plan_target_enc")
 
 
 CHURN_CATEGORICAL_ENCODING_SQL = """
@@ -290,3 +303,42 @@ SELECT customer_id,
        enc AS plan_target_enc
 FROM a LEFT JOIN r USING (plan)
 """
+
+# The inputs of the churn model, in the order it takes them.
+MODEL_FEATURES = ["plan_ordinal", "plan_target_enc", "contract_one-year", "contract_two-year", "age",
+                  "tenure_months", "monthly_charge", "charge_per_month", "support_per_month", "log_total_charges",
+                  "high_value", "veteran", "at_risk", "days_since_login", "login_is_weekend"]
+
+
+def churn_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The churn model's inputs and label per customer, all as doubles but the
+    label; missing values stay missing."""
+    df = accounts(spark, tables_dir)
+    wide = with_plan_rate(df).select("*", *encoded_features(), *derived_features(df), *login_features())
+    return wide.select("customer_id", *[nan_to_null(F.col(f"`{c}`").cast("double")).alias(c) for c in MODEL_FEATURES],
+                       "churn")
+
+
+CHURN_FEATURE_MATRIX_SQL = f"""
+SELECT customer_id, {", ".join(f'CAST("{c}" AS DOUBLE) AS "{c}"' for c in MODEL_FEATURES)}, churn
+FROM (SELECT DISTINCT customer_id, age, tenure_months, monthly_charge, churn FROM customer_accounts)
+JOIN ({CHURN_CATEGORICAL_ENCODING_SQL}) USING (customer_id)
+JOIN ({CHURN_DERIVED_FEATURES_SQL}) USING (customer_id)
+JOIN ({CHURN_LOGIN_FEATURES_SQL}) USING (customer_id)
+"""
+
+
+def churn_matrix_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last check before training: customers, share that churned and
+    missing inputs over the whole feature matrix."""
+    missing = sum((F.col(f"`{c}`").isNull().cast("long") for c in MODEL_FEATURES), F.lit(0))
+    return churn_feature_matrix(spark, tables_dir).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(F.col("churn").cast("double")).alias("churn_share"),
+        F.coalesce(F.sum(missing), F.lit(0)).alias("n_missing"))
+
+
+CHURN_MATRIX_SUMMARY_SQL = f"""
+SELECT count(*) AS n_rows, avg(churn::DOUBLE) AS churn_share,
+       CAST({" + ".join(f'count(*) - count("{c}")' for c in MODEL_FEATURES)} AS BIGINT) AS n_missing
+FROM ({CHURN_FEATURE_MATRIX_SQL})
+"""
