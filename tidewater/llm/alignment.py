@@ -1,8 +1,8 @@
 """Aligning the tokens that two tokenizers make of the same texts.
 
-Both token lists of a text cover the same bytes. A dictionary from cumulative
-end to index is made for either list; the ends that both dictionaries hold,
-sorted, slice the two lists into groups that cover equal bytes. Within a group
+Both token lists of a text cover the same bytes. Cumulative ends are hashed to
+their index in the list; the ends that both lists hold, sorted, slice the two
+lists into groups that cover equal bytes. Within a group
 every token of one side is linked with the tokens of the other side whose bytes
 it shares. How often two token ids are linked in the whole corpus tells which
 links are usual ones.
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -137,11 +138,10 @@ def align(texts: list[str], a: Side, b: Side) -> tuple[list[tuple], np.ndarray]:
         return [(0, 0, 0, 0, b"")] * len(texts), x
     ends_x, ends_y = np.cumsum(a.lengths[x]), np.cumsum(b.lengths[y])
 
-    index_x = dict(zip(ends_x.tolist(), range(1, len(x) + 1)))
-    index_y = dict(zip(ends_y.tolist(), range(1, len(y) + 1)))
-    common = sorted(index_x.keys() & index_y.keys())
-    stop_x = np.fromiter(map(index_x.__getitem__, common), np.int64, len(common))
-    stop_y = np.fromiter(map(index_y.__getitem__, common), np.int64, len(common))
+    # The dictionary from ends to indexes of the second side, looked up with the
+    # ends of the first; these ascend, so the common ones come out sorted.
+    index_y = pc.index_in(pa.array(ends_x), pa.array(ends_y))
+    stop_x, stop_y = np.flatnonzero(index_y.is_valid()) + 1, index_y.drop_null().to_numpy() + 1
 
     # Two tokens share bytes exactly where one of the two ends next, so every
     # end of either side closes one link.
@@ -159,7 +159,7 @@ def align(texts: list[str], a: Side, b: Side) -> tuple[list[tuple], np.ndarray]:
     printed = lines.tobytes().translate(None, b"\0")
 
     bounds = np.cumsum([0, *sizes])
-    places = [np.searchsorted(ends, bounds, "right") for ends in (ends_x, ends_y, common, cuts)]
+    places = [np.searchsorted(ends, bounds, "right") for ends in (ends_x, ends_y, ends_x[stop_x - 1], cuts)]
     width = lambda side, ids, at: np.concatenate([[0], np.cumsum(side.widths[ids])])[at]
     at = (width(a, x, places[0]) + width(b, y, places[1])).tolist()
     # The sign after a text's last group is left out.
