@@ -1,22 +1,7 @@
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tidewater.operators import ranking as rk
-from tidewater.sources.tables import read_distinct
-
-
-@pytest.mark.parametrize("buckets", [1, 5, 16])
-def test_exact_quantiles_match_builtin_percentile(spark, buckets):
-    log = read_distinct(spark, tables("sf0.01"), "prediction_log", ["model_id", "latency_ms"])
-    probs = [0.0, 0.25, 0.5, 0.95, 0.99, 1.0]
-    got = {(r["model_id"], r["p"]): r["value"]
-           for r in rk.exact_quantiles(log, ["model_id"], "latency_ms", probs, buckets).collect()}
-    x = F.when(~F.isnan("latency_ms"), F.col("latency_ms"))
-    want = log.groupBy("model_id").agg(F.percentile(x, probs).alias("q")).collect()
-    for r in want:
-        for p, v in zip(probs, r["q"]):
-            assert got[(r["model_id"], p)] == pytest.approx(v, rel=1e-12, abs=1e-9)
 
 
 def test_global_positions_are_a_permutation(spark):
@@ -32,16 +17,3 @@ def test_running_sums_with_a_dominant_group(spark):
     df = spark.createDataFrame(data, "g string, t long, v long")
     out = {(r["g"], r["t"]): r["v_running"] for r in rk.running_sums(df, ["t"], ["v"], ["g"], 9).collect()}
     assert out[("hot", 499)] == 500 and out[("cold", 19)] == 40 and out[("hot", 0)] == 1
-
-
-def test_daily_metrics_distributed_quantiles_match(spark):
-    from tidewater.operators import monitoring as mon
-    from tidewater.plans.monitoring import METRIC_COLUMNS, prediction_log
-    log = prediction_log(spark, tables("odd"), METRIC_COLUMNS)
-    a = sorted(tuple(r) for r in mon.daily_metrics(log).collect())
-    b = sorted(tuple(r) for r in mon.daily_metrics(log, quantiles="distributed").select(
-        *mon.daily_metrics(log).columns).collect())
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        # Rounded to 4 places: a value on a rounding edge may differ in the last place.
-        assert x[:4] == y[:4] and x[4:] == pytest.approx(y[4:], abs=1.01e-4, nan_ok=True)

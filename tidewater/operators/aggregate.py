@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.semantics import nan_to_null, safe_div, skewness_agg
+from tidewater.operators.quantiles import fit_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -26,10 +27,12 @@ def describe(df: DataFrame, cols: list[str], clean_nan: bool = True) -> DataFram
             F.avg(x).alias("mean"),
             F.stddev_samp(x).alias("std"),
             F.min(x).alias("min"),
-            F.percentile(x, F.array(*[F.lit(q) for q in QUARTILES])).alias("_q"),
             F.max(x).alias("max")).alias(f"_s{len(aggs)}"))
     wide = df.agg(*aggs)
     long = wide.select(F.inline(F.array(*[F.col(f"_s{i}") for i in range(len(cols))])))
+    found = fit_quantiles(df, {c: QUARTILES for c in cols})
+    quartiles = [F.array(*map(F.lit, found[c] or [None] * len(QUARTILES))).cast("array<double>") for c in cols]
+    long = long.withColumn("_q", F.coalesce(*[F.when(F.col("column") == c, q) for c, q in zip(cols, quartiles)]))
     return long.select("column", "count", "mean", "std", "min",
                        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
                        F.col("_q")[2].alias("p75"), "max")

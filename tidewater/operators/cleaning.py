@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.semantics import guarded_clip, nan_to_null, round_half_even
+from tidewater.operators.quantiles import fit_quantiles
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
@@ -69,10 +70,7 @@ def drop_sparse_columns(df: DataFrame, max_share: float = 0.5) -> DataFrame:
 
 def fit_medians(df: DataFrame, cols: list[str]) -> dict[str, float]:
     """Exact medians (mean of the middle pair for even counts) of non-missing values."""
-    if not cols:
-        return {}
-    row = df.agg(*[F.median(nan_to_null(c)).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
+    return {c: found and found[0] for c, found in fit_quantiles(df, {c: [0.5] for c in cols}).items()}
 
 
 def impute_by_type(df: DataFrame, string_fill: str = "UNKNOWN") -> DataFrame:
@@ -95,8 +93,7 @@ def impute_by_type(df: DataFrame, string_fill: str = "UNKNOWN") -> DataFrame:
 
 def fit_fences(df: DataFrame, cols: list[str], k: float = 1.5) -> dict[str, tuple]:
     """Exact q1, q3 and the fences q1 - k*IQR, q3 + k*IQR per column."""
-    row = df.agg(*[F.percentile(nan_to_null(c), F.array(F.lit(0.25), F.lit(0.75))).alias(c)
-                   for c in cols]).first()
+    row = fit_quantiles(df, {c: [0.25, 0.75] for c in cols})
     fences = {}
     for c in cols:
         q = row[c]

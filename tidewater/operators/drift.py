@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.semantics import safe_div
+from tidewater.operators.quantiles import with_quantiles
 from tidewater.operators.ranking import bucketed
 
 PSI_EPS = 1e-6
@@ -36,9 +37,9 @@ def to_long(df: DataFrame, features: list[str], keep: list[str] | None = None) -
 def fit_edges(ref_long: DataFrame, bins: int = 10) -> DataFrame:
     """Per feature: reference percentiles 0, 1/bins, ..., 1 with repeats removed."""
     probs = [i / bins for i in range(bins + 1)]
-    return (ref_long.groupBy("feature")
-            .agg(F.array_distinct(F.percentile("value", F.array(*[F.lit(p) for p in probs])))
-                 .alias("edges"), F.count(F.lit(1)).alias("n_ref")))
+    found = with_quantiles(ref_long.groupBy("feature").agg(F.count(F.lit(1)).alias("n_ref")), ref_long, ["feature"],
+                           {"edges": ("value", probs)})
+    return found.select("feature", F.array_distinct("edges").alias("edges"), "n_ref")
 
 
 def bin_of(value, edges) -> "F.Column":

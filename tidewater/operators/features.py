@@ -11,22 +11,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.semantics import MICROS_PER_DAY, col, nan_to_null, safe_div
+from tidewater.operators.quantiles import fit_quantiles
 
 
 def fit_scaling(df: DataFrame, cols: list[str]) -> dict[str, dict]:
-    """min, max, mean, sample std, median, q1 and q3 of every column in one pass."""
+    """min, max, mean, sample std, median, q1 and q3 of every column."""
     aggs = []
     for c in cols:
         x = nan_to_null(F.col(c).cast("double"))
         aggs.append(F.struct(
             F.min(x).alias("min"), F.max(x).alias("max"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).alias(c))
-    row = df.agg(*aggs).first()
+            F.stddev_samp(x).alias("std")).alias(c))
+    row, quartiles = df.agg(*aggs).first(), fit_quantiles(df, {c: [0.25, 0.5, 0.75] for c in cols})
     out = {}
     for c in cols:
         s = row[c].asDict()
-        q = s.pop("q") or [None, None, None]
+        q = quartiles[c] or [None, None, None]
         s.update(q1=q[0], median=q[1], q3=q[2])
         out[c] = s
     return out
@@ -57,7 +57,8 @@ def robust(c: str, s: dict) -> Column:
 
 
 def fit_quantile(df: DataFrame, c: str, q: float):
-    return df.agg(F.percentile(nan_to_null(F.col(c).cast("double")), q)).first()[0]
+    found = fit_quantiles(df, {c: [q]})[c]
+    return found and found[0]
 
 
 def cut(x, edges: list[float], labels: list[str]) -> Column:
@@ -73,8 +74,7 @@ def cut(x, edges: list[float], labels: list[str]) -> Column:
 def fit_quantile_edges(df: DataFrame, c: str, q: int) -> list[float]:
     """Exact quantile edges 0, 1/q, ..., 1; repeated edges raise an error."""
     probs = [i / q for i in range(q + 1)]
-    edges = df.agg(F.percentile(nan_to_null(F.col(c).cast("double")),
-                                F.array(*[F.lit(p) for p in probs]))).first()[0]
+    edges = fit_quantiles(df, {c: probs})[c]
     if edges is None:
         raise ValueError(f"no values to fit quantile edges of {c}")
     if len(set(edges)) != len(edges):

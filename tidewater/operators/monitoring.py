@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.semantics import nan_to_null, round_half_even, safe_div
+from tidewater.operators.quantiles import with_quantiles
+from tidewater.operators.ranking import stable
 
 LATENCY_PROBS = [0.5, 0.95, 0.99]
 
@@ -23,29 +25,24 @@ def _zero_if_null(c: Column) -> Column:
 
 
 def daily_metrics(log: DataFrame, group_cols=("model_id",), time_col: str = "served_at",
-                  digits: int | None = 4, quantiles: str = "buffer") -> DataFrame:
+                  digits: int | None = 4) -> DataFrame:
     """Daily count, accuracy, precision, recall, F1, mean score, positive rate
     and exact latency p50/p95/p99 per group.
 
     Precision, recall and F1 are 0 when their denominator is 0; accuracy is
     NULL on a day without labels. NaN counts as missing. Every double is
     rounded half to even to ``digits`` places unless ``digits`` is None.
-
-    ``quantiles="buffer"`` uses Spark's exact ``percentile`` (each group's
-    distinct latencies in one aggregation buffer, merged from partial
-    buffers); ``quantiles="distributed"`` ranks latencies with range buckets
-    so no (model, day) group has to fit in one task.
     """
     y = F.col("true_label")
     p = F.col("pred_label")
     labelled = y.isNotNull()
-    rows = log.select(
+    rows = stable(log.select(
         *group_cols,
         F.to_date(time_col).alias("day"),
         p.alias("pred_label"), y.alias("true_label"),
         nan_to_null("pred_score").alias("pred_score"),
         nan_to_null("latency_ms").alias("latency_ms"),
-    )
+    ))
     agg = rows.groupBy(*group_cols, "day").agg(
         F.count(F.lit(1)).alias("n_predictions"),
         F.count(y).alias("n_labelled"),
@@ -54,17 +51,8 @@ def daily_metrics(log: DataFrame, group_cols=("model_id",), time_col: str = "ser
         F.count_if((p == 1) & (y == 0)).alias("_fp"),
         F.count_if((p == 0) & (y == 1)).alias("_fn"),
         F.avg("pred_score").alias("mean_pred_score"),
-        F.avg(p.cast("double")).alias("positive_rate"),
-        *([F.percentile("latency_ms", F.array(*[F.lit(q) for q in LATENCY_PROBS])).alias("_lat")]
-          if quantiles == "buffer" else []),
-    )
-    if quantiles == "distributed":
-        from tidewater.operators.ranking import exact_quantiles
-        keys = [*group_cols, "day"]
-        q = exact_quantiles(rows, keys, "latency_ms", LATENCY_PROBS)
-        lat = q.groupBy(*keys).agg(F.array(*[F.max(F.when(F.col("p") == p, F.col("value")))
-                                             for p in LATENCY_PROBS]).alias("_lat"))
-        agg = agg.join(lat, keys, "left")
+        F.avg(p.cast("double")).alias("positive_rate"))
+    agg = with_quantiles(agg, rows, [*group_cols, "day"], {"_lat": ("latency_ms", LATENCY_PROBS)}, stored=True)
     precision = _zero_if_null(safe_div("_tp", F.col("_tp") + F.col("_fp")))
     recall = _zero_if_null(safe_div("_tp", F.col("_tp") + F.col("_fn")))
     out = (agg
@@ -227,20 +215,20 @@ def confusion_matrix(df: DataFrame) -> DataFrame:
     """Counts per (true, predicted) pair over the observed labels, zero cells
     included, with shares of each true class's rows."""
     lab = class_labels(df)
-    # A pivot on the predicted label fills the empty cells; the pivot values
-    # are the observed vocabulary, capped by spark.sql.pivotMaxValues.
-    wide = lab.groupBy(F.col("_t").alias("true_class")).pivot("_p").count()
-    preds = [c for c in wide.columns if c != "true_class"]
-    wide = wide.fillna(0, preds)
-    long = wide.unpivot("true_class", preds, "pred_class", "n")
+    # The grid of cells: each true label with the set of predicted ones.
+    cells = lab.groupBy(F.col("_t").alias("true_class"), F.col("_p").alias("pred_class")).agg(F.count(F.lit(1)).alias("n"))
+    cells = stable(cells)
+    preds = [row.pred_class for row in cells.select("pred_class").distinct().collect()]
+    grid = cells.select("true_class").distinct().withColumn("pred_class", F.explode(F.array(*map(F.lit, preds)).cast("array<string>")))
+    long = grid.where("pred_class is not null").join(cells, ["true_class", "pred_class"], "left").fillna(0, ["n"])
     w = Window.partitionBy("true_class")
     return long.select("true_class", "pred_class", F.col("n").cast("long").alias("n"),
                        safe_div(F.col("n"), F.sum("n").over(w)).alias("row_share"))
 
 
 def confidence_by_outcome(df: DataFrame) -> DataFrame:
-    lab = class_labels(df)
-    return (lab.groupBy(F.col("_p").alias("pred_class"), (F.col("_p") == F.col("_t")).alias("correct"))
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.avg("confidence").alias("mean_confidence"),
-                 F.median("confidence").alias("median_confidence")))
+    lab = class_labels(df).select(F.col("_p").alias("pred_class"), (F.col("_p") == F.col("_t")).alias("correct"), "confidence")
+    keys = ["pred_class", "correct"]
+    out = lab.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("confidence").alias("mean_confidence"))
+    out = with_quantiles(out, lab, keys, {"_median": ("confidence", [0.5])})
+    return out.select(*keys, "n", "mean_confidence", F.col("_median")[0].alias("median_confidence"))

@@ -149,33 +149,3 @@ def shard_of(pos: Column, n_rows: int, k: int) -> Column:
         return pos.cast("int")
     return F.when(pos < F.lit(big), F.floor(pos / F.lit(q + 1))).otherwise(
         F.lit(r) + F.floor((pos - F.lit(big)) / F.lit(q))).cast("int")
-
-
-def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
-                    n_buckets: int | None = None) -> DataFrame:
-    """Exact quantiles with linear interpolation between order statistics,
-    computed without holding any group in one task.
-
-    Values are ranked within their group by the bucketed running count, the
-    needed ranks floor(h) and ceil(h) with h = p * (n - 1) are listed per
-    group (a table of groups x probabilities), and the matching rows are
-    picked with an equi-join on (group, rank). Built-in ``percentile`` keeps
-    each group's distinct values in one aggregation buffer; this operator is
-    for groups too large for that. Returns (group..., p, value).
-    """
-    group_cols = list(group_cols)
-    vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_x")).where(
-        F.col("_x").isNotNull() & ~F.isnan("_x")).withColumn("_one", F.lit(1))
-    ranked = running_sums(vals, ["_x"], ["_one"], group_cols, n_buckets).select(
-        *group_cols, "_x", (F.col("_one_running") - 1).alias("_rank"))
-    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = sizes.select(*group_cols, F.explode(F.array(*[
-        F.struct(F.lit(p).alias("p"), (F.lit(p) * (F.col("_n") - 1)).alias("h")) for p in probs]))
-        .alias("_q")).select(*group_cols, "_q.p", "_q.h")
-    ends = wanted.select(*group_cols, "p", "h", F.explode(F.array_distinct(F.array(
-        F.floor("h").cast("long"), F.ceil("h").cast("long")))).alias("_rank"))
-    picked = ends.join(ranked, [*group_cols, "_rank"])
-    return (picked.groupBy(*group_cols, "p", "h")
-            .agg(F.min_by("_x", "_rank").alias("_lo"), F.max_by("_x", "_rank").alias("_hi"))
-            .select(*group_cols, "p", (F.col("_lo") + (F.col("h") - F.floor("h")) * (F.col("_hi") - F.col("_lo")))
-                    .alias("value")))

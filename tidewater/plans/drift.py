@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.semantics import nan_to_null, round_half_even, week_end_sunday
 from tidewater.operators import drift as dr
+from tidewater.operators.quantiles import fit_quantiles
 from tidewater.plans.monitoring import prediction_log
 
 FEATURES = ["feature_age", "feature_income", "pred_score", "latency_ms"]
@@ -134,6 +135,7 @@ def profile(df: DataFrame, cols: list[str], digits: int = 3) -> DataFrame:
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
+    quartiles = fit_quantiles(clean, {c: [0.25, 0.5, 0.75] for c in cols})
     entries = []
     for c in cols:
         x = F.col(c)
@@ -145,7 +147,7 @@ def profile(df: DataFrame, cols: list[str], digits: int = 3) -> DataFrame:
             F.lit(c).alias("column"), F.lit(types[c]).alias("dtype"),
             F.count(F.lit(1)).alias("_rows"), (F.count(F.lit(1)) - n).alias("n_null"),
             F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+            F.array(*map(F.lit, quartiles[c] or [None] * 3)).cast("array<double>").alias("_q"),
             F.max(x).alias("max"), skew.alias("skew")))
     stats = clean.agg(F.array(*entries).alias("_e")).select(F.inline("_e"))
     pairs = clean.select(F.explode(F.array(*[

@@ -191,8 +191,8 @@ def clean_profiles(df: DataFrame) -> DataFrame:
     df = cl.drop_sparse_columns(df.where(~all_missing), 0.5)
     kept = df.columns
     # (2) fills fitted over all rows, repeats included
-    fits = {"age": F.median, "score": F.median, "income": F.avg}
-    stats = df.agg(F.count(F.lit(1)), *[fit(nan_to_null(c)).alias(c) for c, fit in fits.items() if c in kept]).first()
+    stats = cl.fit_medians(df, [c for c in ("age", "score") if c in kept])
+    stats["income"] = df.agg(F.avg(nan_to_null("income"))).first()[0] if "income" in kept else None
     df = df.select(
         *[F.coalesce(nan_to_null(c), F.lit(stats[c])).alias(c) if c in ("age", "score", "income")
           else F.coalesce(F.col(c), F.lit("UNKNOWN")).alias(c) if c in ("category", "city")

@@ -17,6 +17,7 @@ from tidewater.functions.semantics import (
     MICROS_PER_DAY, nan_to_null, round_half_even, safe_div, week_end_sunday)
 from tidewater.operators import aggregate as agg
 from tidewater.operators import windows as win
+from tidewater.operators.quantiles import exact_quantiles, with_quantiles
 from tidewater.operators.relational import skew_aware_join
 from tidewater.sources.tables import read_distinct
 
@@ -35,10 +36,11 @@ def model_serving_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = serving_reports(spark, tables_dir)
     out = df.groupBy("model").agg(
         F.avg("latency_ms").alias("mean_latency"),
-        F.percentile("latency_ms", 0.95).alias("p95_latency"),
         F.avg("accuracy").alias("mean_accuracy"),
         F.sum("error_count").alias("total_errors"),
         F.sum("requests").alias("total_requests"))
+    out = with_quantiles(out, df, ["model"], {"_p95": ("latency_ms", [0.95])})
+    out = out.select("model", "mean_latency", F.col("_p95")[0].alias("p95_latency"), "mean_accuracy", "total_errors", "total_requests")
     for c in ["mean_latency", "p95_latency", "mean_accuracy"]:
         out = out.withColumn(c, round_half_even(c, 2))
     return out
@@ -146,7 +148,7 @@ FROM r
 
 def high_error_reports_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = serving_reports(spark, tables_dir)
-    med = df.groupBy("model").agg(F.median("error_count").alias("median_errors"))
+    med = exact_quantiles(df, ["model"], {"error_count": [0.5]}).select("model", F.col("error_count")[0].alias("median_errors"))
     return (skew_aware_join(df, med, "model", "inner")
             .groupBy("model", "median_errors")
             .agg(F.count_if(F.col("error_count") > F.col("median_errors")).alias("n_high")))
@@ -457,8 +459,8 @@ def group_relative_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     df = serving_reports(spark, tables_dir)
     stats = df.groupBy("model").agg(F.avg("latency_ms").alias("model_mean"),
-                                    F.stddev_samp("latency_ms").alias("_std"),
-                                    F.median("latency_ms").alias("_median"))
+                                    F.stddev_samp("latency_ms").alias("_std"))
+    stats = with_quantiles(stats, df, ["model"], {"_q": ("latency_ms", [0.5])}).withColumn("_median", F.col("_q")[0]).drop("_q")
     j = skew_aware_join(df, stats, "model", "inner")
     diff = F.col("latency_ms") - F.col("model_mean")
     return j.select("instance_id", "window_start", "model", "latency_ms", "model_mean",
