@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import numpy as np
@@ -156,3 +157,32 @@ def test_gram_matrix(spark, scale, raw):
     assert len(rows) == 256
     for r in rows:
         assert r["n"] == len(xs) and close(r["g"], float(g[r["i"], r["j"]]), 1e-9)
+
+
+def test_axes_move_as_in_numpy(spark):
+    from tidewater.functions import arrays as ar
+    block = np.arange(24.0).reshape(2, 3, 4)
+    df = spark.createDataFrame([(block.ravel().tolist(),), ([1.0],), (None,)], "x array<double>")
+    moved = df.select(ar.permute_axes("x", [2, 3, 4], [2, 0, 1]).alias("all"),
+                      ar.permute_axes("x", [2, 3, 4], [1, 2, 0], (slice(1), slice(0, 3, 2), slice(1, 3))).alias("part")).collect()
+    assert moved[0]["all"] == block.transpose(2, 0, 1).ravel().tolist()
+    assert moved[0].part == block[:1, 0:3:2, 1:3].transpose(1, 2, 0).ravel().tolist()
+    assert moved[1]["all"] is None and moved[2].part is None
+
+
+def test_channels_first_and_change_between_vectors(spark, tmp_path):
+    from tidewater.plans import vectors as vp
+    day = lambda n: dt.datetime(2024, 1, n)
+    image = [float(i) for i in range(16)]
+    rows = [(1, 7, day(1), image), (2, 7, day(2), [2 * x for x in image]), (3, 7, day(3), [1.0]), (4, 7, day(3), None),
+            (5, 8, day(1), [3.0, 4.0]), (6, 8, day(2), [3.0, None]), (7, 8, day(3), [0.0, 0.0]), (8, 8, day(4), [3.0, 4.0])]
+    spark.createDataFrame(rows, "vec_id bigint, user_id bigint, captured_at timestamp_ntz, features array<double>").write.parquet(
+        str(tmp_path / "feature_vectors.parquet"))
+    first = {r.vec_id: r for r in vp.channels_first_vectors(spark, str(tmp_path)).collect()}
+    assert first[1].channels_first == image[::2] + image[1::2] and first[1].shape == [2, 4, 2] and set(first) == {1, 2}
+    assert first[1].patch == [4.0, 6.0, 8.0, 10.0, 5.0, 7.0, 9.0, 11.0]
+    found = {r.vec_id: tuple(r)[2:] for r in vp.user_vector_change(spark, str(tmp_path)).collect()}
+    assert found[2][:3] == (1, "compared", image) and found[2][3] == pytest.approx(1240 ** 0.5) and found[2][4] == pytest.approx(1.0)
+    assert found[3] == (2, "length_differs", None, None, None) and found[4] == (3, "missing", None, None, None)
+    assert found[6] == (5, "compared", [0.0, None], None, None) and found[7][3:] == (None, None)
+    assert found[8] == (7, "compared", [3.0, 4.0], 5.0, None) and set(found) == {2, 3, 4, 6, 7, 8}

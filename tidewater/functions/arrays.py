@@ -7,6 +7,9 @@ so vectors never leave Spark's execution engine. Positions are 0-based.
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -97,6 +100,29 @@ def stride(x, start: int, step: int) -> Column:
         .otherwise(F.array().cast("array<double>"))
 
 
+def axis_positions(shape: list[int], order: list[int], cut: tuple = ()) -> list[int]:
+    """Where the elements of a rearranged block stand in a flat row-major array
+    of ``shape``: ``cut`` takes a slice per axis, ``order`` then permutes the axes."""
+    strides = [math.prod(shape[i + 1:]) for i in range(len(shape))]
+    kept = [range(size)[part] for size, part in zip(shape, [*cut, *[slice(None)] * (len(shape) - len(cut))])]
+    steps = [[i * strides[axis] for i in kept[axis]] for axis in order]
+    return [sum(at) for at in itertools.product(*steps)]
+
+
+def permute_axes(x, shape: list[int], order: list[int], cut: tuple = ()) -> Column:
+    """A flat row-major array of ``shape``, cut to a sub-block and with its axes
+    in another order, flat again. An array of another length gives NULL."""
+    x = _c(x)
+    moved = F.array(*[F.get(x, i) for i in axis_positions(shape, order, cut)])
+    return F.when(F.size(x) == math.prod(shape), moved)
+
+
+def elementwise(x, y, op) -> Column:
+    """``op`` of the elements of two vectors; NULL if their lengths differ."""
+    x, y = _c(x), _c(y)
+    return F.when(F.size(x) == F.size(y), F.zip_with(x, y, op))
+
+
 def gather(x, positions: list[int]) -> Column:
     """Elements at the listed positions that exist, in list order."""
     x = _c(x)

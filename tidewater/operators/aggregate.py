@@ -102,8 +102,7 @@ def pivot_with_margins(df: DataFrame, row: str, column: str, value: str, values:
         F.when(F.col("_gr") == 1, F.lit(margin)).otherwise(F.col(row)).alias(row),
         F.when(F.col("_gc") == 1, F.lit(margin)).otherwise(F.col(column)).alias("_col"),
         "_v", "_gr")
-    wide = labelled.groupBy(row, "_gr").pivot("_col", [*values, margin]).agg(F.first("_v"))
-    out = wide.drop("_gr")
+    out = labelled.groupBy(row, "_gr").pivot("_col", [*values, margin]).agg(F.first("_v")).orderBy("_gr", row)
     if digits is not None:
         from tidewater.functions.semantics import round_half_even
         for v in [*values, margin]:

@@ -147,11 +147,13 @@ def ks_interpolated(ref_long: DataFrame, cur_long: DataFrame, n_buckets: int | N
             .agg(F.when(F.first("n_cur") > 0, F.max(gap)).alias("ks")))
 
 
-def mean_shift(ref_long: DataFrame, cur_long: DataFrame, limit: float = 0.5) -> DataFrame:
+def mean_shift(ref_long: DataFrame, cur_long: DataFrame, wanted: DataFrame, limit: float = 0.5) -> DataFrame:
+    """Means of both samples and their distance in reference deviations, for
+    each ``feature`` of ``wanted``; figures without values are NULL."""
     ref = ref_long.groupBy("feature").agg(F.avg("value").alias("mean_ref"),
                                           F.stddev_pop("value").alias("std_ref"))
     cur = cur_long.groupBy("feature").agg(F.avg("value").alias("mean_cur"))
-    j = ref.join(cur, "feature", "full")
+    j = wanted.join(ref, "feature", "left").join(cur, "feature", "left")
     shift = F.when(F.col("std_ref") != 0,
                    F.abs(F.col("mean_cur") - F.col("mean_ref")) / F.col("std_ref"))
     return j.select("feature", "mean_ref", "mean_cur", "std_ref", shift.alias("shift"),

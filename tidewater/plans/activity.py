@@ -97,8 +97,8 @@ def profile_prediction_coverage(spark: SparkSession, tables_dir: str) -> DataFra
     both = F.sum(F.when(F.col("side") == "both", F.col("n_keys"))).over(w)
     left_only = F.sum(F.when(F.col("side") == "left_only", F.col("n_keys"))).over(w)
     return sides.select("side", "n_keys",
-                        (F.lit(100.0) * F.coalesce(both, F.lit(0))
-                         / (F.coalesce(both, F.lit(0)) + F.coalesce(left_only, F.lit(0)))).alias("coverage_pct"))
+                        F.try_divide(F.lit(100.0) * F.coalesce(both, F.lit(0)),
+                                     F.coalesce(both, F.lit(0)) + F.coalesce(left_only, F.lit(0))).alias("coverage_pct"))
 
 
 PROFILE_PREDICTION_COVERAGE_SQL = """

@@ -72,7 +72,8 @@ FROM t GROUP BY feature, n_ref, n_cur, n_bins
 
 def ks_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     ref, cur = samples(spark, tables_dir)
-    return dr.ks_interpolated(ref, cur).select("feature", "n_ref", "n_cur", "ks")
+    found = monitored(spark).join(dr.ks_interpolated(ref, cur), "feature", "left").fillna(0, ["n_ref", "n_cur"])
+    return found.select("feature", "n_ref", "n_cur", "ks")
 
 
 def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_shift_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     ref, cur = samples(spark, tables_dir)
-    return dr.mean_shift(ref, cur)
+    return dr.mean_shift(ref, cur, monitored(spark))
 
 
 MEAN_SHIFT_ALERT_SQL = f"""

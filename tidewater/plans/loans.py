@@ -16,13 +16,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.semantics import guarded_clip, nan_to_null, strip_unicode, weekday_monday0
+from tidewater.functions.semantics import guarded_clip, nan_to_null, safe_div, strip_unicode, weekday_monday0
 from tidewater.operators import cleaning as cl
 from tidewater.operators import features as fe
 from tidewater.operators import validation as va
 from tidewater.operators.aggregate import describe
 from tidewater.operators.relational import first_per_key
-from tidewater.session import new_run_id, run_path
+from tidewater.session import new_run_id, output_path, run_path
+from tidewater.sources.published import publish, read_published
 from tidewater.sources.tables import SCHEMAS, read_table
 
 # Timestamp layouts accepted for application_ts; anything else fails validation.
@@ -125,8 +126,8 @@ def transform(cleaned: DataFrame, purposes: list[str] = PURPOSES) -> DataFrame:
     return cleaned.select(
         *cleaned.columns,
         fe.ratio_floor_one("loan_amount", "annual_income").alias("debt_to_income"),
-        (F.col("loan_amount") / F.col("term_months")).alias("monthly_payment"),
-        (F.col("annual_income") / F.col("applicant_age")).alias("income_per_age"),
+        safe_div("loan_amount", "term_months").alias("monthly_payment"),
+        safe_div("annual_income", "applicant_age").alias("income_per_age"),
         F.log1p("annual_income").alias("log_income"),
         F.log1p("loan_amount").alias("log_loan_amount"),
         fe.cut("applicant_age", AGE_EDGES, AGE_LABELS).alias("age_group"),
@@ -226,11 +227,11 @@ RUN_LOG_SCHEMA = ("run_id string, step_order int, step string, input_rows bigint
 
 def run_feature_job(spark: SparkSession, raw: DataFrame, features_path: str, log_path: str,
                     quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Run the whole job, writing features, quarantine and run log.
+    """Run the whole job, publishing features, quarantine and run log.
 
-    The paths must be new: nothing is overwritten, so a stop part-way leaves
-    earlier runs intact, and a rerun into fresh paths writes the same tables.
-    Stage counts come from observations on the one write.
+    A run replaces the features and the quarantine of the run before it; until
+    it has written them whole, readers see the earlier ones. The run log keeps
+    the steps of every run. Stage counts come from observations on the one write.
     """
     run_id = new_run_id()
     obs_raw, obs_kept, obs_out = Observation("raw"), Observation("kept"), Observation("out")
@@ -239,8 +240,8 @@ def run_feature_job(spark: SparkSession, raw: DataFrame, features_path: str, log
     kept = kept.observe(obs_kept, F.count(F.lit(1)).alias("n"))
     cleaned = clean(kept)
     features = transform(cleaned).observe(obs_out, F.count(F.lit(1)).alias("n"))
-    dropped.write.parquet(quarantine_path)
-    features.write.parquet(features_path)
+    publish(dropped, quarantine_path)
+    publish(features, features_path)
     n_raw, n_kept, n_out = obs_raw.get["n"], obs_kept.get["n"], obs_out.get["n"]
     stamp = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
     steps = [
@@ -250,14 +251,14 @@ def run_feature_job(spark: SparkSession, raw: DataFrame, features_path: str, log
         (run_id, 4, "transform", n_out, n_out, 0, "feature columns added"),
         (run_id, 5, "load", n_out, n_out, 0, f"written to {features_path}"),
     ]
-    spark.createDataFrame(steps, RUN_LOG_SCHEMA).coalesce(1).write.json(log_path)
-    return spark.read.parquet(features_path), spark.read.schema(RUN_LOG_SCHEMA).json(log_path)
+    publish(spark.createDataFrame(steps, RUN_LOG_SCHEMA), log_path, by="run_id")
+    return read_published(spark, features_path, features.schema), read_published(spark, log_path, RUN_LOG_SCHEMA, run_id.__eq__)
 
 
 def _run(spark: SparkSession, tables_dir: str):
     raw = spark.read.schema(SCHEMAS["loan_applications"]).parquet(
         f"{tables_dir.rstrip('/')}/loan_applications.parquet")
-    base = run_path(spark, "loan_feature_job")
+    base = output_path(spark, "loan_feature_job")
     return run_feature_job(spark, raw, f"{base}/features", f"{base}/run_log", f"{base}/quarantine")
 
 

@@ -9,10 +9,13 @@ the outer product is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import arrays as ar
+from tidewater.functions.semantics import nan_to_null, safe_div
 from tidewater.sources.tables import read_table
 
 DIM = 16
@@ -133,6 +136,36 @@ def vector_slice_gather(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(present, F.size(ar.positions_where(x, lambda e: e > 0))).alias("n_positive"))
 
 
+IMAGE = [4, 2, 2]  # rows, columns, channels
+
+
+def channels_first_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors read as images with channels last, moved to channels first, and
+    the patch of their middle rows."""
+    order = [2, 0, 1]
+    return full_vectors(spark, tables_dir).where(F.size("features") == math.prod(IMAGE)).select(
+        "vec_id", F.array(*[F.lit(IMAGE[axis]) for axis in order]).alias("shape"),
+        ar.permute_axes("features", IMAGE, order).alias("channels_first"),
+        ar.permute_axes("features", IMAGE, order, (slice(1, 3),)).alias("patch"))
+
+
+def user_vector_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each user's vector moved from the one captured before it."""
+    before = Window.partitionBy("user_id").orderBy("captured_at", "vec_id")
+    rows = vectors(spark, tables_dir)
+    rows = rows.withColumns({"previous_vec_id": F.lag("vec_id").over(before), "_old": F.lag("features").over(before)}).where("previous_vec_id is not null")
+    status = (F.when(F.col("features").isNull() | F.col("_old").isNull(), "missing")
+              .when(F.size("features") != F.size("_old"), "length_differs").otherwise("compared"))
+    total = lambda x: F.aggregate(x, F.lit(0.0), lambda acc, e: acc + e)
+    inner = lambda a, b: total(ar.elementwise(a, b, lambda p, q: p * q))
+    minus = ar.elementwise("features", "_old", lambda new, old: nan_to_null(new - old))
+    rows = rows.select("vec_id", "user_id", "previous_vec_id", status.alias("status"), minus.alias("difference"), "features", "_old")
+    whole = ~F.exists("difference", lambda e: e.isNull())
+    cosine = safe_div(inner("features", "_old"), F.sqrt(inner("features", "features")) * F.sqrt(inner("_old", "_old")))
+    return rows.select("vec_id", "user_id", "previous_vec_id", "status", "difference",
+                       F.when(whole, F.sqrt(inner("difference", "difference"))).alias("distance"), F.when(whole, cosine).alias("cosine"))
+
+
 def gram_matrix(df: DataFrame, dim: int = DIM) -> DataFrame:
     """X^T X over vectors without missing elements, as (i, j, n, g) rows."""
     clean = df.where(~F.exists("features", lambda e: e.isNull()))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tidewater.functions.semantics import finite_or_null
 from tidewater.operators.relational import first_per_key
 from tidewater.session import run_path
+from tidewater.sources.published import publish, read_published
 from tidewater.sources.tables import SCHEMAS, read_table
 
 # CSV options that keep strings byte for byte: no trimming of surrounding
@@ -150,38 +151,21 @@ def land_json(spark: SparkSession, arrays_path: str, lines_path: str, schema: st
     return landed
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+MERGE_BUCKETS = 16
 
 
-def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """Rows of the newest committed version of a versioned keyed table."""
-    if not path_exists(spark, path):
-        return None
-    versions = spark.read.parquet(path)
-    latest = versions.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    cols = [f.name for f in T._parse_datatype_string(schema).fields]
-    return versions.where(F.col("version") == latest).select(*cols)
-
-
-def merge_first_arrival(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
-                        order: list[str], schema: str) -> DataFrame:
+def merge_first_arrival(spark: SparkSession, batch: DataFrame, path: str, key: list[str], order: list[str],
+                        schema: str, buckets: int = MERGE_BUCKETS) -> DataFrame:
     """Merge a batch into a keyed table where the smallest ``order`` per key wins.
 
-    Each merge writes a new version folder (the previous one is never
-    modified in place), so a stop part-way leaves the last committed version
-    readable, and replaying a batch yields the same rows.
+    Keys are dealt to ``buckets`` parts of a published table; a merge reads and
+    rewrites the parts that the batch has keys for and leaves the others. A stop
+    part-way leaves the last version readable, and a replayed batch changes no row.
+    ``buckets`` must stay the same for the life of the table.
     """
-    current = read_latest(spark, path, schema)
-    merged_in = batch if current is None else current.unionByName(batch)
-    merged = first_per_key(merged_in, key, order)
-    version = 0
-    if current is not None:
-        version = spark.read.parquet(path).agg(F.max("version")).first()[0] + 1
-    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
-    return read_latest(spark, path, schema)
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("string").alias("_bucket")
+    touched = {row["_bucket"] for row in batch.select(bucket).distinct().collect()}
+    current = read_published(spark, path, schema, touched.__contains__)
+    merged = first_per_key(current.unionByName(batch.select(current.columns)), key, order)
+    publish(merged.select("*", bucket), path, by="_bucket")
+    return read_published(spark, path, schema)
