@@ -14,13 +14,14 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import broadcast_if_small, read_table, term_counts
+from tidewater.llm.text import TERM_BYTES, broadcast_if_small, read_table
 from tidewater.operators.ranking import stable
 from tidewater.session import run_path
 
@@ -32,6 +33,8 @@ REMOVE_FROM, GENERALISE_FROM = 0.95, 0.8
 #: Characters on either side of an entity in which terms stand with it, and in
 #: how many different surroundings they must do so. Copies share theirs.
 REACH, MIN_SURROUNDINGS = 120, 3
+#: Terms whose texts a worker counts before it passes the counts on.
+COUNTED_TERMS = 500_000
 
 # All take time in proportion to the text: a match starts at the start of its digits.
 _AFTER_AT = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -118,6 +121,22 @@ def personal_data(text: Column) -> Column:
     return found(text)
 
 
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each term occurs, summed up as far as memory allows."""
+    counts = Counter()
+
+    def summed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["term", "n"])
+
+    for batch in batches:
+        for text in batch.column(0):
+            counts.update(set((text.as_py() or b"").translate(TERM_BYTES).split()))
+            if len(counts) > COUNTED_TERMS:
+                yield summed()
+                counts.clear()
+    yield summed()
+
+
 def disclosing_terms(near: DataFrame, texts: DataFrame, n_texts: int) -> DataFrame:
     """``entity`` and ``term`` pairs with the share of the entity's information
     that the term gives away (``disclosure``), from ``GENERALISE_FROM`` on."""
@@ -126,8 +145,8 @@ def disclosing_terms(near: DataFrame, texts: DataFrame, n_texts: int) -> DataFra
     often = together.where(f"surroundings >= {MIN_SURROUNDINGS}")
     alone = often.where(F.octet_length("term") == 0).select("entity", F.col("both").alias("held"))
     pairs = stable(often.where(F.octet_length("term") > 0).join(alone, "entity"))
-    words = texts.select(F.inline(term_counts(F.col("text"))["terms"]))
-    known = words.join(broadcast_if_small(stable(pairs.select("term").distinct())), "term").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    counts = texts.select(F.col("text").cast("binary")).mapInArrow(_holders, "term binary, n bigint")
+    known = counts.join(broadcast_if_small(stable(pairs.select("term").distinct())), "term").groupBy("term").agg(F.sum("n").alias("df"))
     # log(p(entity, term) / (p(entity) p(term))) / -log(p(entity))
     share = F.log(F.col("both") * n_texts / (F.col("held") * F.col("df"))) / F.log(n_texts / F.col("held"))
     return pairs.join(known, "term").select("entity", "term", share.alias("disclosure")).where(f"disclosure >= {GENERALISE_FROM}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Digits, letters and all bytes of other scripts stay; A to Z are lower-cased.
-_LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,7 +50,7 @@ def term_counts(text: Column) -> Column:
     def found(texts: pa.Array) -> pa.Array:
         sizes, terms, times, ends = [], [], [], [0]
         for one in texts:
-            words = (one.as_py() or b"").translate(_LETTERS).split()
+            words = (one.as_py() or b"").translate(TERM_BYTES).split()
             sizes.append(len(words))
             if words:
                 counts = Counter(words)
