@@ -201,3 +201,20 @@ def test_digest_of_an_edited_text(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = by_id(fingerprints.document_fingerprints(spark, str(tmp_path)))
     assert [found[i].edited_sha256 for i in (1, 5, 9)] == [hashlib.sha256(x).hexdigest() for x in (b"abcdefXY", b"XYZ", b"")]
+
+
+def test_large_groups_of_near_copies_keep_their_components(spark, monkeypatch):
+    """Chains, far members and a second group among many near copies, against comparing all pairs."""
+    monkeypatch.setattr(near_dedup, "TEXT_BLOCK_ROWS", 5)
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 5)
+    # Made up for the test: each text changes some words of a common one.
+    words = [f"w{i}" for i in range(60)]
+    edited = lambda places, mark: " ".join(f"{mark}{i}" if i in places else word for i, word in enumerate(words))
+    texts = [edited({(7 * i) % 60}, f"x{i}-") for i in range(40)] + [edited(set(range(k)), "y") for k in range(0, 24, 2)]
+    texts += [" ".join(f"{mark}{i}" for i in range(30)) for mark in "vvu"]
+    got = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), shingle=1, percent=85)
+    sets = [set(text.split()) for text in texts]
+    component = list(range(len(texts)))
+    for _ in texts:
+        component = [min(component[j] for j, other in enumerate(sets) if 100 * len(one & other) >= 85 * len(one | other)) for one in sets]
+    assert {row.doc_id: row.component_id for row in got.collect()} == dict(enumerate(component))
