@@ -218,3 +218,14 @@ def test_large_groups_of_near_copies_keep_their_components(spark, monkeypatch):
     for _ in texts:
         component = [min(component[j] for j, other in enumerate(sets) if 100 * len(one & other) >= 85 * len(one | other)) for one in sets]
     assert {row.doc_id: row.component_id for row in got.collect()} == dict(enumerate(component))
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("released under " * 3, ""), ("released under " * 9 + "the MIT license", "mit"), ("mit license the under released", ""),
+    ("This work is licensed under the GNU General Public License, version 3", "gpl,gpl-3.0"),
+    ("this work is now licensed under the gnu general public license version 3", "gpl,gpl-3.0"),
+    ("subject to the terms, subject to the terms, subject to the terms", ""),
+    ("subject to the terms of our house", ""), ("subject to the terms of the Mozilla public license", "mpl"),
+])
+def test_a_notice_needs_its_own_word_pairs(spark, text, labels):
+    assert license_scan.license_notices(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first().labels == labels

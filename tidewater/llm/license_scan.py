@@ -17,7 +17,7 @@ from tidewater.llm.text import ascii_lower, read_table, whole_text
 
 # Phrases that count only where their words stand consecutively.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Notices that may stand with small changes.
+# Notices that may stand with small changes, of 64 words at most.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "released under the mit license": "mit",
@@ -52,7 +52,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     notice found.
 
     A notice counts if at least ``min_cover`` of its word pairs stand within
-    its own length, give or take a quarter. A document without text has no
+    its own length, give or take a quarter, or in line with each other. A document without text has no
     words and no labels. Documents are told apart by id: copies of a row give
     one row, and rows without an id are read as one document each text.
     """
@@ -65,16 +65,17 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .where("notice is not null or coalesce(place, 0) = 0"))
     diagonals = (votes.withColumn("start", F.col("place") - F.col("at"))
                  .groupBy("id", "n_words", "notice", "label", "exact", "pairs", "start")
-                 .agg(F.count_distinct("at").alias("votes"), F.min("at").alias("low"), F.max("at").alias("high")))
+                 .agg(F.expr("bit_or(shiftleft(1L, at))").alias("met"), F.min("at").alias("low"), F.max("at").alias("high")))
     along = Window.partitionBy("id", "n_words", "notice").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start").over(along) > MAX_SHIFT)
     spans = (diagonals.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along))
              .groupBy("id", "n_words", "notice", "label", "exact", "pairs", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"),
+             .agg(F.bit_count(F.bit_or("met")).alias("votes"), F.max(F.bit_count("met")).alias("in_line"), F.min("start").alias("start"),
                   (F.max(F.col("start") + F.col("high")) - F.min(F.col("start") + F.col("low")) + 1).alias("length")))
-    cover = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
-    found = F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise(
-        (cover >= min_cover) & (F.col("length") <= F.col("pairs") * 1.25 + 1))
+    # A pair of the notice counts once, however often the text repeats it.
+    cover, near = F.col("votes") / F.col("pairs"), F.col("length") <= F.col("pairs") * 1.25 + 1
+    cover = F.when(near, cover).otherwise(F.col("in_line") / F.col("pairs"))
+    found = F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise(cover >= min_cover)
     spans = spans.withColumns({"found": F.coalesce(found, F.lit(False)), "cover": cover})
     base = F.col("found") & F.col("exact")
     labels = lambda which: F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("label")))), ",")
