@@ -167,6 +167,37 @@ def test_mix_meets_its_targets(spark):
     assert all(r.taken == pytest.approx(r.target, abs=4) and r.most <= 3 for r in out.values())
 
 
+def test_mix_takes_documents_as_often_as_their_own_odds_say(spark):
+    """Copies against Pareto sampling written out plainly, and against the odds themselves."""
+    lengths = [1, 2, 3, 9, 40, 0]
+    rows = [(i, "s", " ".join("w" * lengths[i % 6]), "kept") for i in range(12_000)]
+    rows += [(20_000 + i, "t", "some more words", "kept") for i in range(30_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string, of_source string")
+    out = by_id(mixing.with_copies(docs, weights=[1.0, 1.0]).withColumn("u", mixing.random_number(F.col("doc_id"), 11)))
+    assert all(r.of_source == "kept" for r in out.values())
+    ours = [r for r in out.values() if r.source == "s"]
+    target, low, high = ours[0].target, 0.0, 3.0
+    due = lambda r, rate: min(3.0, rate * r.size.bit_length() if r.size else rate)
+    for _ in range(60):
+        rate = (low + high) / 2
+        low, high = (rate, high) if sum(due(r, rate) * r.size for r in ours) < target else (low, rate)
+    whole = {r.doc_id: int(due(r, low) + 1e-7) for r in ours}
+    chance = {r.doc_id: due(r, low) - whole[r.doc_id] for r in ours}
+    odds = lambda p: p / (1 - p)
+    order = sorted((r for r in ours if chance[r.doc_id] > 1e-7), key=lambda r: odds(r.u) / odds(chance[r.doc_id]))
+    left, taken = sum(chance[r.doc_id] * r.size for r in order), set()
+    for r in order:
+        if r.size > 2 * left:
+            break
+        taken.add(r.doc_id)
+        left -= r.size
+    wrong = [r for r in ours if r.size and r.copies != whole[r.doc_id] + (r.doc_id in taken)]
+    assert len(wrong) <= 1 and len(taken) > 1000  # the one at the cut may go either way
+    for length in lengths[:5]:
+        alike = [r for r in ours if r.size == length]
+        assert sum(r.copies for r in alike) / len(alike) == pytest.approx(due(alike[0], low), abs=0.05)
+
+
 def test_toxicity_is_learned_and_held_out(spark):
     # Made-up insults stand for real ones.
     rng, rows = np.random.default_rng(5), []
