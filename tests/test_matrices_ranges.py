@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,20 @@ def test_long_matrix_product(spark):
     assert got == {0: [19.0, 22.0], 1: [43.0, 50.0]}
 
 
+def test_product_with_a_constant_feature(spark):
+    """Inner index 0 is in every row and column; blocks of it give the dense product."""
+    rng = np.random.default_rng(3)
+    a, b = rng.integers(-4, 5, (60, 9)).astype(float), rng.integers(-4, 5, (9, 50)).astype(float)
+    a[:, 1:] *= rng.random((60, 8)) < 0.1
+    b[1:] *= rng.random((8, 50)) < 0.1
+    a[:, 0], b[0] = 1.0, 2.0
+    long = lambda m: spark.createDataFrame([(int(i), int(j), float(m[i, j])) for i, j in np.argwhere(m)], "i int, j int, v double")
+    got = np.zeros((60, 50))
+    for r in mx.multiply(long(a), long(b), parts=10).collect():
+        got[r.i, r.j] += r.v
+    assert (got == a @ b).all()
+
+
 def test_transpose_twice_is_identity(spark):
     a = mx.to_long(spark.createDataFrame([(0, [1.0, 2.0, 3.0])], "r int, v array<double>"), "r", "v")
     assert sorted(mx.transpose(mx.transpose(a)).collect()) == sorted(a.collect())
