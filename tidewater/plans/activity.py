@@ -23,16 +23,16 @@ from tidewater.session import run_path
 from tidewater.sources.tables import read_distinct, read_table
 
 
-def _events(spark, tables_dir):
-    return read_distinct(spark, tables_dir, "user_events")
+def _events(spark, tables_dir, columns=None):
+    return read_distinct(spark, tables_dir, "user_events", columns)
 
 
-def _log(spark, tables_dir):
-    return read_distinct(spark, tables_dir, "prediction_log")
+def _log(spark, tables_dir, columns=None):
+    return read_distinct(spark, tables_dir, "prediction_log", columns)
 
 
-def _profiles(spark, tables_dir):
-    return read_distinct(spark, tables_dir, "user_profiles")
+def _profiles(spark, tables_dir, columns=None):
+    return read_distinct(spark, tables_dir, "user_profiles", columns)
 
 
 def user_activity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def user_activity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = (_log(spark, tables_dir).where(score.isNotNull())
               .groupBy("user_id")
               .agg(F.max_by(score, F.struct("served_at", "request_id")).alias("last_score")))
-    users = _profiles(spark, tables_dir).select("user_id", "name", "tier")
+    users = _profiles(spark, tables_dir, ["user_id", "name", "tier"])
     out = (users.join(events, "user_id", "left").join(scores, "user_id", "left")
            .select("user_id", "name", "tier",
                    F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
@@ -74,7 +74,7 @@ def prediction_enrichment(spark: SparkSession, tables_dir: str, hot_share: float
     """Each scored request with its user's tier, city and category."""
     log = _log(spark, tables_dir).select(
         "request_id", "served_at", "model_id", "user_id", nan_to_null("pred_score").alias("pred_score"))
-    users = _profiles(spark, tables_dir).select("user_id", "tier", "city", "category")
+    users = _profiles(spark, tables_dir, ["user_id", "tier", "city", "category"])
     j = skew_aware_join(log, users, "user_id", "left", hot_share)
     return j.select("request_id", "served_at", "model_id", "user_id", "pred_score", "tier", "city",
                     "category")
@@ -144,9 +144,9 @@ FROM s
 
 
 def user_activity_outer_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = _events(spark, tables_dir).groupBy("user_id").agg(
+    ev = _events(spark, tables_dir, ["user_id", "event_ts"]).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_events"), F.max("event_ts").alias("last_event_ts"))
-    pr = _log(spark, tables_dir).groupBy("user_id").agg(
+    pr = _log(spark, tables_dir, ["user_id", "served_at"]).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_predictions"), F.max("served_at").alias("last_served_at"))
     return ev.join(pr, "user_id", "full").select("user_id", "n_events", "last_event_ts",
                                                  "n_predictions", "last_served_at")
