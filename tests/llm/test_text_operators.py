@@ -251,6 +251,16 @@ def test_large_groups_of_near_copies_keep_their_components(spark, monkeypatch):
     assert {row.doc_id: row.component_id for row in got.collect()} == dict(enumerate(component))
 
 
+def test_blocks_of_one_group_tell_each_link_once():
+    """Links inside a block are told where it meets itself; other meetings only join blocks."""
+    ids, linked = np.arange(40), ~np.eye(40, dtype=bool)
+    linked[[7, 39]] = linked[:, [7, 39]] = False
+    linked[7, 39] = linked[39, 7] = True
+    assert near_dedup._star(ids[:20], np.zeros(20, int), linked[:20, :20]) == [{"a": i, "b": 0} for i in range(1, 20) if i != 7]
+    found = near_dedup._star(ids, ids // 20, linked)
+    assert found == [{"a": 20, "b": 0}, {"a": 39, "b": 7}]
+
+
 @pytest.mark.parametrize("text, labels", [
     ("released under " * 3, ""), ("released under " * 9 + "the MIT license", "mit"), ("mit license the under released", ""),
     ("This work is licensed under the GNU General Public License, version 3", "gpl,gpl-3.0"),

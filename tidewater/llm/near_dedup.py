@@ -143,29 +143,36 @@ def branches(sketch: Column, nodes: Column, threshold: float) -> Column:
 _EDGES = "array<struct<a: bigint, b: bigint>>"
 
 
-def _star(ids: np.ndarray, linked: np.ndarray) -> list[dict]:
-    some = np.flatnonzero(linked.any(axis=1))
-    if not len(some):
-        return []
-    roots = smallest_linked(linked[np.ix_(some, some)], ids[some])
-    return [{"a": i, "b": r} for i, r in zip(ids[some].tolist(), roots.tolist()) if i != r]
+def _star(ids: np.ndarray, blocks: np.ndarray, linked: np.ndarray) -> list[dict]:
+    """Links that join the members as ``linked`` does, to the smallest id reached.
+
+    A block tells its own links where it meets itself. Where two blocks meet,
+    only the smallest ids of the parts that each consists of are joined, so
+    the links of a large group stay about as many as its members.
+    """
+    some, two = np.flatnonzero(linked.any(axis=1)), np.ptp(blocks) > 0
+    ids, blocks, linked = ids[some], blocks[some], linked[np.ix_(some, some)]
+    roots = smallest_linked(linked, ids)
+    if two:
+        ids = smallest_linked(linked & (blocks[:, None] == blocks), ids)
+    return [{"a": i, "b": r} for i, r in sorted(set(zip(ids.tolist(), roots.tolist()))) if i != r]
 
 
 def alike(members: Column, min_share: float) -> Column:
-    """Links each member (``id``, ``sketch``) of a node that agrees with others
+    """Links each member (``id``, ``block``, ``sketch``) of a node that agrees with others
     in ``min_share`` of the places to the smallest id it reaches."""
     @F.arrow_udf(_EDGES)
     def found(groups: pa.Array) -> pa.Array:
         out = []
         for group in groups:
-            ids = group.values.field(0).to_numpy(zero_copy_only=False)
-            tokens = np.frombuffer(b"".join(group.values.field(1).to_pylist()), np.uint32).reshape(-1, PLACES)
+            ids, blocks = (group.values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            tokens = np.frombuffer(b"".join(group.values.field(2).to_pylist()), np.uint32).reshape(-1, PLACES)
             agree = np.zeros((len(ids), len(ids)), np.uint8)
             for k in range(PLACES):
                 agree += tokens[:, k, None] == tokens[None, :, k]
             linked = agree >= min_share * PLACES
             np.fill_diagonal(linked, False)
-            out.append(_star(ids, linked))
+            out.append(_star(ids, blocks, linked))
         return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
     return found(members)
@@ -191,18 +198,18 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def truly_alike(members: Column, size: int, percent: int) -> Column:
-    """Like ``alike``, for texts (``id``, ``text``) by their full sets."""
+    """Like ``alike``, for texts (``id``, ``block``, ``text``) by their full sets."""
     @F.arrow_udf(_EDGES)
     def found(groups: pa.Array) -> pa.Array:
         out = []
         for group in groups:
-            ids = group.values.field(0).to_numpy(zero_copy_only=False)
-            sets = shingle_sets(group.values.field(1).to_pylist(), size)
+            ids, blocks = (group.values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            sets = shingle_sets(group.values.field(2).to_pylist(), size)
             n = np.array([len(s) for s in sets])
             shared = shared_counts(sets)
             linked = 100 * shared >= percent * (n[:, None] + n[None, :] - shared)
             np.fill_diagonal(linked, False)
-            out.append(_star(ids, linked))
+            out.append(_star(ids, blocks, linked))
         return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
     return found(members)
@@ -240,14 +247,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         further = children.select("id", "node").join(large.select("node"), "node").groupBy("id").agg(F.collect_set("node").alias("nodes"))
         reached = first.join(stable(further), "id")
     blocks = in_block_pairs(met, "node", "id", BLOCK_ROWS).groupBy("node", "low", "high").agg(
-        F.collect_list(F.struct("id", "sketch")).alias("members"))
+        F.collect_list(F.struct("id", "block", "sketch")).alias("members"))
     # Sketches of sets at the threshold fall so far below it once in 100,000 times.
     min_share = threshold - 4.3 * math.sqrt(threshold * (1 - threshold) / PLACES)
     groups = connected_components(blocks.select(F.inline(alike(F.col("members"), min_share))))
 
     texts = docs.join(groups.withColumnRenamed("node", "id"), "id").dropDuplicates(["id"])
     blocks = in_block_pairs(texts, "component", "id", TEXT_BLOCK_ROWS).groupBy("component", "low", "high").agg(
-        F.collect_list(F.struct("id", "text")).alias("members"))
+        F.collect_list(F.struct("id", "block", "text")).alias("members"))
     links = blocks.select(F.inline(truly_alike(F.col("members"), shingle, percent)))
     components = connected_components(links).withColumnRenamed("node", "first")
 
