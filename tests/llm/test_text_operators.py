@@ -54,6 +54,20 @@ def test_encoding_equals_the_library_and_decodes_exactly(docs):
         assert bytes(row.decoded).decode() == text_of(i) and row.n == "kept"
 
 
+def test_words_of_every_length_are_merged_and_laid_out_as_the_library_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        ranks = bpe.parse_ranks(file.read())
+    library, rng = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={}), np.random.default_rng(1)
+    # Made up for the test: words without meaning, from two letters to two hundred.
+    letters = [*"aeiounrstthh", "é", "語", "я"]
+    texts = ["", *(" ".join("".join(rng.choice(letters, n)) for _ in range(8)) for n in range(2, 200, 3)), "ab" * 90, "", "a" * 41]
+    encoder = bpe.MergeReplay(ranks)
+    for _ in range(2):  # the second time from the words it holds
+        packed = encoder.encode(texts, bpe.splitter())
+        assert [np.frombuffer(one, "<u4").tolist() for one in packed] == [*map(library.encode_ordinary, texts)]
+    assert encoder.decode(packed) == [text.encode() for text in texts] and encoder.encode(["", ""], bpe.splitter()) == [b"", b""]
+
+
 def test_texts_are_split_alike_within_and_beyond_the_basic_plane():
     # Made up for the test: one character of every kind between words and spaces.
     full = re_unicode.compile(bpe.SPLIT).findall

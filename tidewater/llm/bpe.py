@@ -1,10 +1,12 @@
 """Byte-level BPE encoding and decoding with a given table of merge ranks.
 
-Texts repeat their words, so a batch of texts is encoded as a corpus: its
-distinct words are laid end to end, an index from token pair to positions is
-built once for all of them, and the merges are replayed in rank order. A merge
-visits only the positions of its pair and re-indexes only their neighbours.
-Words already met by the same worker are looked up.
+Texts repeat their words, so a batch of texts is encoded as a corpus: the
+merges are replayed in rank order on its distinct words, all at once. Words of
+usual length are the rows of a matrix, in which each step merges the pair of
+lowest rank in every row. Longer ones are laid end to end, with an index from
+token pair to positions: a merge visits only the positions of its pair and
+re-indexes only their neighbours. Words already met by the same worker are
+looked up.
 """
 
 from __future__ import annotations
@@ -12,9 +14,11 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import cache
 from heapq import heappop, heappush
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +31,11 @@ from tidewater.llm.text import read_table, whole_text
 # How the texts are split before merging; merges never cross a match. All
 # character classes stand in brackets, so that ranges can take their place.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"""
-CHUNK_CHARS = 100_000
+CHUNK_CHARS = 1_000_000
 KNOWN_WORDS = 400_000
+#: Words of up to so many bytes share a matrix; longer ones take the index of pairs.
+WIDTHS = (6, 9, 13, 20, 40)
+NO_RANK = np.iinfo(np.int32).max
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -53,43 +60,115 @@ def splitter() -> Callable[[str], list[str]]:
     return lambda text: (quick if len(text.encode("utf-16-le")) == 2 * len(text) else full)(text)
 
 
+def laid_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given pieces of ``data`` end to end, and where each begins, then the end."""
+    lengths = lengths[pieces]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return data[np.arange(ends[-1]) + np.repeat(starts[pieces] - ends[:-1], lengths)], ends
+
+
+def cut(data: bytes, at: np.ndarray) -> list[bytes]:
+    at = at.tolist()
+    return [data[a:b] for a, b in zip(at, at[1:])]
+
+
 class MergeReplay:
     """Encodes lists of words; holds the words of earlier lists, up to a bound."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        # Words that are one token, as far as a token is text by itself.
+        self.whole = {token.decode(): rank.to_bytes(4, "little") for token, rank in ranks.items()
+                      if token.decode(errors="ignore").encode() == token}
         self.ids = np.array([ranks[bytes([i])] for i in range(256)])
         # The rank of every pair of tokens that makes a token, by the pair's key.
         self.pairs = {ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank for token, rank in ranks.items()
                       for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
         self.first = np.array([self.pairs.get(a << 32 | b, -1) for a in self.ids.tolist() for b in self.ids.tolist()])
+        self.keys = np.array([*sorted(self.pairs), np.iinfo(np.int64).max])
+        self.merged = np.array([*map(self.pairs.get, self.keys[:-1].tolist()), NO_RANK], np.int32)
+        # The bytes of all tokens end to end, and where each begins.
+        self.data = np.frombuffer(b"".join(self.tokens.values()), np.uint8)
+        self.lengths, self.starts = np.zeros((2, max(self.tokens) + 1), np.int64)
+        self.lengths[list(self.tokens)] = sizes = [*map(len, self.tokens.values())]
+        self.starts[list(self.tokens)] = np.cumsum(sizes) - sizes
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], split) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [split(text) for text in texts]
+        distinct = defaultdict(count().__next__)  # numbered as they come
+        words = [np.fromiter(map(distinct.__getitem__, split(text)), np.int64) for text in texts]
         if len(self.known) > KNOWN_WORDS // 2:
             # Words met again since the last time move on; the others are forgotten.
             self.older, self.known = self.known, {}
-        known, older = self.known, self.older
-        rest = []
-        for word in set().union(*words).difference(known):
-            if word in older:
-                known[word] = older[word]
-                continue
-            data = word.encode()
-            rank = self.ranks.get(data)
-            if rank is None:
-                rest.append((word, data))
-            else:
-                known[word] = rank.to_bytes(4, "little")
-        if rest:
-            known.update(zip((word for word, _ in rest), self.replay([data for _, data in rest])))
-        return [b"".join(map(known.__getitem__, found)) for found in words]
+        known, older, rest = self.known, self.older, []
+        for word in distinct:
+            if word not in known:
+                ids = older.get(word) or self.whole.get(word)
+                if ids is None:
+                    rest.append(word)
+                else:
+                    known[word] = ids
+        data = [word.encode() for word in rest]
+        sizes, low = np.array([*map(len, data)]), 0
+        for width in (*WIDTHS, np.inf):
+            some = np.flatnonzero((sizes > low) & (sizes <= width)).tolist()
+            if some:
+                replay = self.replay if width < np.inf else self.replay_long
+                known.update(zip(map(rest.__getitem__, some), replay([*map(data.__getitem__, some)])))
+            low = width
+        found = [*map(known.__getitem__, distinct)]
+        lengths = np.array([*map(len, found)], np.int64) // 4
+        ids, ends = laid_out(np.frombuffer(b"".join(found), "<u4"), np.cumsum(lengths) - lengths, lengths, np.concatenate(words))
+        return cut(ids.tobytes(), 4 * ends[np.cumsum([0, *map(len, words)])])
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of pairs of tokens; a missing token is -1 and has none."""
+        wanted = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.keys, wanted)
+        return np.where(self.keys[at] == wanted, self.merged[at], NO_RANK)
 
     def replay(self, words: list[bytes]) -> list[bytes]:
+        """Merges words of similar length: a row each, one merge a row and step."""
+        sizes = np.array([len(word) for word in words])
+        inside = np.arange(sizes.max()) < sizes[:, None]
+        done = np.full(inside.shape, -1, np.int32)
+        codes = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+        done[inside] = self.ids[codes]
+        ranks = np.full(inside.shape, NO_RANK, np.int32)
+        first = np.append(self.first[codes[:-1] * 256 + codes[1:]], -1)
+        first[np.cumsum(sizes) - 1] = -1
+        ranks[inside] = np.where(first < 0, NO_RANK, first)
+        ids, row = done.copy(), np.arange(len(words))
+        while len(row):
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(row)), at]
+            more = best < NO_RANK
+            if not more.all():
+                done[row[~more]] = -1
+                done[row[~more], :ids.shape[1]] = ids[~more]
+                ids, ranks, row, at, best = ids[more], ranks[more], row[more], at[more], best[more]
+            if not len(row):
+                break
+            # The pair's first place takes the merged token, its second one goes.
+            every, stay = np.arange(len(row)), np.ones(ids.shape, bool)
+            ids[every, at], stay[every, at + 1] = best, False
+            ids, ranks = (part[stay].reshape(len(row), -1) for part in (ids, ranks))
+            last = ids.shape[1] - 1
+            ranks[every, at] = np.where(at < last, self.ranks_of(best, ids[every, np.minimum(at + 1, last)]), NO_RANK)
+            some = np.flatnonzero(at)
+            ranks[some, at[some] - 1] = self.ranks_of(ids[some, at[some] - 1], best[some])
+        alive = done >= 0
+        return cut(done[alive].astype("<u4").tobytes(), 4 * np.cumsum([0, *alive.sum(axis=1)]))
+
+    def decode(self, packed: list[bytes]) -> list[bytes]:
+        """The bytes that each list of packed ids stands for."""
+        data, ends = laid_out(self.data, self.starts, self.lengths, np.frombuffer(b"".join(packed), "<u4"))
+        return cut(data.tobytes(), ends[np.cumsum([0, *(len(one) // 4 for one in packed)])])
+
+    def replay_long(self, words: list[bytes]) -> list[bytes]:
         get, data = self.pairs.get, b"".join(words)
         ends = np.cumsum([len(w) for w in words])
         after, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
@@ -150,6 +229,19 @@ class MergeReplay:
         return [ids[a:b] for a, b in zip([0, *cuts], cuts)]
 
 
+def chunks(values: pa.Array, size: int) -> Iterator[list]:
+    """The values in lists that end once they hold more than ``size`` characters or bytes."""
+    chunk, held = [], 0
+    for one in values:
+        chunk.append(one.as_py())
+        held += len(chunk[-1] or "")
+        if held > size:
+            yield chunk
+            chunk, held = [], 0
+    if chunk:
+        yield chunk
+
+
 _encoders: dict[bytes, MergeReplay] = {}
 
 
@@ -166,14 +258,9 @@ def encode(text: Column, rank_file: bytes) -> Column:
     A missing text gives null, an empty one no ids."""
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder, split, out, chunk, size = _encoder(rank_file), splitter(), [], [], 0
-        for one in texts:
-            chunk.append(one.as_py() or "")
-            size += len(chunk[-1])
-            if size > CHUNK_CHARS:
-                out += encoder.encode(chunk, split)
-                chunk, size = [], 0
-        out += encoder.encode(chunk, split)
+        encoder, split, out = _encoder(rank_file), splitter(), []
+        for chunk in chunks(texts, CHUNK_CHARS):
+            out += encoder.encode([one or "" for one in chunk], split)
         return pa.array(out, pa.binary())
 
     return F.when(text.isNotNull(), ids(text))
@@ -183,9 +270,10 @@ def decode(ids: Column, rank_file: bytes) -> Column:
     """The bytes that packed token ids stand for."""
     @F.arrow_udf("binary")
     def data(packed: pa.Array) -> pa.Array:
-        tokens = _encoder(rank_file).tokens
-        return pa.array((b"".join(map(tokens.__getitem__, np.frombuffer(one.as_py() or b"", "<u4").tolist()))
-                         for one in packed), pa.binary())
+        encoder, out = _encoder(rank_file), []
+        for chunk in chunks(packed, CHUNK_CHARS):
+            out += encoder.decode([one or b"" for one in chunk])
+        return pa.array(out, pa.binary())
 
     return F.when(ids.isNotNull(), data(ids))
 
